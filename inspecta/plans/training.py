@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from inspecta.operators import balance, features, metrics, models
+from inspecta.operators import balance, explain, features, metrics, models
 from inspecta.plans import evaluation, stages, store
 from inspecta.session import work_dir
 
@@ -62,11 +62,14 @@ RESULT_SCHEMA = T.StructType(
 )
 
 
+def _tuning_path(spark: SparkSession, data_dir: str, model: str, grid: dict | None, folds: int | None) -> str:
+    return store.table_path(spark, f"tuning-{model}", _key(spark, data_dir, model, repr(grid), folds))
+
+
 def tuned(spark: SparkSession, data_dir: str, model: str, grid: dict | None = None, folds: int | None = None,
           version: str = "v1") -> tuple[DataFrame, PipelineModel]:
     """Tuning results and refitted best model of one classifier, computed once per input."""
-    key = _key(spark, data_dir, model, repr(grid), folds)
-    base = store.table_path(spark, f"tuning-{model}", key)
+    base = _tuning_path(spark, data_dir, model, grid, folds)
     if not store.exists(spark, f"{base}/model/metadata/_SUCCESS"):
         train = _balanced_for_training(spark, data_dir)
         sc = scales(spark, data_dir) if model == "logistic_regression" else None
@@ -207,3 +210,15 @@ def linear_shap(spark: SparkSession, data_dir: str, grid: dict | None = None, fo
         ]
     )
     return joined.select("row_id", F.inline(cells))
+
+
+def tree_shap(spark: SparkSession, data_dir: str, grids: dict | None = None, folds: dict | None = None) -> DataFrame:
+    """Exact tree SHAP values of every test row for the forest and the boosted trees."""
+    grids, folds = grids or {}, folds or {}
+    out = None
+    for m in ("random_forest", "boosted_trees"):
+        _, best = tuned(spark, data_dir, m, grids.get(m), folds.get(m))
+        path = f"{_tuning_path(spark, data_dir, m, grids.get(m), folds.get(m))}/model"
+        e = explain.explain(spark, best, path, test_rows(spark, data_dir), FEATURES)
+        out = e if out is None else out.unionByName(e)
+    return out
