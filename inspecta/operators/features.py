@@ -123,17 +123,17 @@ def raw_gap(date: str = "inspection_date") -> Column:
     return F.when(F.col("day_pos") > 0, F.lit(0)).otherwise(F.timestamp_diff("DAY", F.col("prev_date"), d))
 
 
-def build(
-    cleaned: DataFrame,
-    rates: DataFrame,
-    broadcast_rates: bool,
-    slice_width: int = history.DEFAULT_SLICE_WIDTH,
-) -> DataFrame:
-    """The featured table from the cleaned table and its rate table (`encoding.key_rates`)."""
+def history_stage(cleaned: DataFrame, slice_width: int = history.DEFAULT_SLICE_WIDTH) -> DataFrame:
+    """Labels plus every feature that needs no table-wide value, from one prefix scan.
+
+    History rates, score statistics and the day gap are still unfilled here:
+    their fill values are aggregates over this whole table, so it is written
+    once and `finish` reads it twice instead of running the scan twice.
+    """
     labelled = with_labels(cleaned)
     scanned = history.history_scan(labelled, slice_width=slice_width)
     d = F.col("inspection_date")
-    staged = scanned.select(
+    return scanned.select(
         *labelled.columns,
         *history.history_columns(scanned),
         raw_gap().alias("_gap"),
@@ -142,6 +142,11 @@ def build(
         *pattern_columns(),
         *violation_columns(),
     )
+
+
+def finish(staged: DataFrame, rates: DataFrame, broadcast_rates: bool) -> DataFrame:
+    """Fills the history gaps and joins the learned rates: the featured table."""
+    base_cols = [c for c in staged.columns if c not in _STAGED_ONLY]
     # Fill values: the means of the two history rates and the exact median gap.
     # Day gaps take few distinct values, and `percentile` keeps a count per
     # distinct value, so the exact median needs little memory at any size.
@@ -153,8 +158,8 @@ def build(
     filled = staged.crossJoin(F.broadcast(fills))
     gap = F.coalesce(F.col("_gap").cast("double"), F.col("_fill_gap"))
     enc = encoding.apply_rates(filled, rates, broadcast_rates)
-    out = enc.select(
-        *labelled.columns,
+    return enc.select(
+        *[c for c in base_cols if c in _CLEANED_AND_LABELS],
         F.col("prev_inspection_count"),
         F.coalesce("historical_fail_rate", "_fill_rate").alias("historical_fail_rate"),
         F.coalesce("historical_avg_score", "_fill_score").alias("historical_avg_score"),
@@ -174,4 +179,18 @@ def build(
         *PATTERN_COLUMNS,
         *VIOLATION_COLUMNS,
     )
-    return out
+
+
+def build(cleaned: DataFrame, rates: DataFrame, broadcast_rates: bool,
+          slice_width: int = history.DEFAULT_SLICE_WIDTH) -> DataFrame:
+    """The featured table in one plan (the jobs store `history_stage` in between)."""
+    return finish(history_stage(cleaned, slice_width), rates, broadcast_rates)
+
+
+_STAGED_ONLY = {"_gap"}
+_CLEANED_AND_LABELS = set(
+    ("row_id", "camis", "dba", "boro", "building", "street", "zipcode", "phone", "cuisine_description",
+     "inspection_date", "action", "violation_code", "violation_description", "critical_flag", "score", "grade",
+     "grade_date", "record_date", "inspection_type", "latitude", "longitude", "community_board", "council_district",
+     "census_tract", "bin", "bbl", "nta", "location") + LABEL_COLUMNS
+)

@@ -96,7 +96,8 @@ def _exclusive_scan(df: DataFrame, own: str, out: str, partition: list[str], ord
     ex["ly"] = F.lag(o["ly"], 1).over(w)
     seq = F.row_number().over(w)
     cum = F.sum(o["n"]).over(upto)
-    staged = df.withColumn("_seq", seq).withColumn("_cum", cum)
+    # One window pass for sequence and running count, a second for the run breaks.
+    staged = df.select("*", seq.alias("_seq"), cum.alias("_cum"))
     for t in RUN_FIELDS:
         # The last earlier element that is not all 1s (or 0s) ends the run; every
         # element after it adds its whole length.

@@ -38,7 +38,10 @@ def featured(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def build() -> DataFrame:
         table, small = rates(spark, data_dir)
-        return features.build(stages.cleaned(spark, data_dir), table, small)
+        staged = store.materialize(
+            spark, "history", key, lambda: features.history_stage(stages.cleaned(spark, data_dir))
+        )
+        return features.finish(staged, table, small)
 
     return store.materialize(spark, "featured", key, build)
 
