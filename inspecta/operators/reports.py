@@ -257,3 +257,32 @@ def top_values(df: DataFrame, column: str, k: int) -> DataFrame:
     counts = df.filter(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("rows"))
     order = [F.desc("rows"), F.asc(column)]
     return _ranked(counts.orderBy(*order).limit(k), order)
+
+
+def approx_distinct_restaurants(df: DataFrame, rsd: float = 0.02) -> DataFrame:
+    """Rows and estimated distinct restaurants per borough and year (HyperLogLog++).
+
+    The sketch is a few kilobytes per group whatever the number of restaurants;
+    with a relative standard deviation of 2% the 5% bound holds at about 2.5
+    standard deviations.
+    """
+    return (
+        df.filter(F.col("camis").isNotNull())
+        .groupBy("boro", F.year("inspection_date").alias("year"))
+        .agg(F.count(F.lit(1)).alias("rows"), F.approx_count_distinct("camis", rsd).alias("restaurants"))
+    )
+
+
+def approx_score_quantiles(df: DataFrame, accuracy: int = 1000) -> DataFrame:
+    """Rows, median and 90th percentile of scores per cuisine from a bounded quantile sketch.
+
+    `percentile_approx` with accuracy A keeps a sketch whose rank error is at
+    most n / A, so A = 1000 keeps both quantiles within 0.001 · n of their ranks.
+    """
+    q = F.percentile_approx("score", [0.5, 0.9], accuracy)
+    return (
+        df.filter(F.col("score").isNotNull() & F.col("cuisine_description").isNotNull())
+        .groupBy("cuisine_description")
+        .agg(F.count(F.lit(1)).alias("rows"), q.alias("_q"))
+        .select("cuisine_description", "rows", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"))
+    )

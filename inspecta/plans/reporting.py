@@ -125,6 +125,16 @@ def map_points(spark, data_dir, n=1000, seed=42):
     return lookup.map_points(featured(spark, data_dir), n, seed)
 
 
+def approx_distinct_restaurants(spark, data_dir):
+    """Approximate distinct restaurants inspected per borough and year."""
+    return reports.approx_distinct_restaurants(stages.cleaned(spark, data_dir))
+
+
+def approx_score_quantiles(spark, data_dir):
+    """Approximate median and 90th percentile of scores per cuisine."""
+    return reports.approx_score_quantiles(stages.cleaned(spark, data_dir))
+
+
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recomputes every dashboard table from the featured table and writes each one.
 

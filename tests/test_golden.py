@@ -90,3 +90,29 @@ def test_roc_curve_is_monotone(scored):
 
 def test_feature_list_has_45():
     assert len(features.MODEL_FEATURES) == 45 and len(set(features.MODEL_FEATURES)) == 45
+
+
+def test_approximate_reports_within_bounds(spark, data_root):
+    import os
+
+    import numpy as np
+
+    from inspecta.plans import reporting, stages
+
+    d = os.path.join(data_root, "sf0.01")
+    cleaned = stages.cleaned(spark, d)
+    exact = cleaned.filter(F.col("camis").isNotNull()).groupBy("boro", F.year("inspection_date").alias("year")).agg(
+        F.count_distinct("camis").alias("exact"), F.count(F.lit(1)).alias("n")
+    )
+    est = reporting.approx_distinct_restaurants(spark, d).join(exact, ["boro", "year"]).toPandas()
+    assert (est.rows == est.n).all()
+    assert ((est.restaurants - est.exact).abs() <= 0.05 * est.exact).all()
+    q = reporting.approx_score_quantiles(spark, d).toPandas()
+    scores = cleaned.filter(F.col("score").isNotNull() & F.col("cuisine_description").isNotNull()).toPandas()
+    for row in q.itertuples():
+        s = np.sort(scores[scores.cuisine_description == row.cuisine_description].score.to_numpy())
+        n = len(s)
+        assert n == row.rows
+        for value, target in ((row.p50, 0.5 * n), (row.p90, 0.9 * n)):
+            lo, hi = np.searchsorted(s, value, "left"), np.searchsorted(s, value, "right")
+            assert lo - 0.01 * n <= target <= hi + 0.01 * n
