@@ -148,3 +148,45 @@ def clean_rejects(spark: SparkSession, data_dir: str, as_of: str = K.DEFAULT_AS_
 def dedup_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of exactly repeated raw rows: first row id, copies and raw restaurant id."""
     return cleaning.repeated_rows(stages.raw_export(spark, data_dir))
+
+
+# Null marker of the CSV export, so empty strings and nulls stay apart.
+CSV_NULL = "\\N"
+CSV_TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+
+
+def write_csv(df: DataFrame, path: str) -> None:
+    """CSV with a header, no index column, values with separators, quotes or line breaks quoted."""
+    (
+        df.write.mode("overwrite")
+        .option("header", True)
+        .option("escape", '"')
+        .option("nullValue", CSV_NULL)
+        .option("emptyValue", '""')
+        .option("timestampNTZFormat", CSV_TIMESTAMP)
+        .csv(path)
+    )
+
+
+def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Reads an export written by `write_csv` with a declared schema."""
+    return (
+        spark.read.schema(schema)
+        .option("header", True)
+        .option("escape", '"')
+        .option("multiLine", True)
+        .option("nullValue", CSV_NULL)
+        .option("emptyValue", "")
+        .option("timestampNTZFormat", CSV_TIMESTAMP)
+        .option("mode", "FAILFAST")
+        .csv(path)
+    )
+
+
+def stage_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exports the cleaned table as CSV and reads it back with the cleaned schema."""
+    table = stages.cleaned(spark, data_dir)
+    path = store.table_path(spark, "cleaned_csv", store.fingerprint(spark, [stages.export_path(data_dir)]))
+    if not store.exists(spark, f"{path}/_SUCCESS"):
+        write_csv(table, path)
+    return read_csv(spark, path, table.schema)

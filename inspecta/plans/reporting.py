@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inspecta.functions import columns as C
+from inspecta.functions import constants as K
 from inspecta.operators import features, lookup, reports
 from inspecta.plans import stages, store
 from inspecta.plans.featuring import FEATURES_CTE, LABELLED_CTE, featured
@@ -135,6 +136,30 @@ def approx_score_quantiles(spark, data_dir):
     return reports.approx_score_quantiles(stages.cleaned(spark, data_dir))
 
 
+def grade_from_score(spark, data_dir):
+    """Letter grade implied by each score and whether the reported grade agrees."""
+    rows = stages.cleaned(spark, data_dir)
+    derived = C.grade_from_score("score")
+    graded = F.col("grade").isin("A", "B", "C")
+    return rows.select("row_id", derived.alias("derived_grade"), F.when(graded, F.col("grade") == derived).alias("agrees"))
+
+
+def risk_category(spark, data_dir):
+    """HIGH / MEDIUM / LOW band of each row's historical failure rate, with colour and text."""
+    f = featured(spark, data_dir)
+    band = C.risk_struct("historical_fail_rate")
+    return f.select("row_id", F.col("historical_fail_rate").alias("probability"), band["risk_level"].alias("risk_level"),
+                    band["color"].alias("color"), band["description"].alias("description"))
+
+
+def borough_centroids(spark, data_dir):
+    """Each row with the fixed centre coordinates of its borough (a constant map, no join)."""
+    rows = stages.cleaned(spark, data_dir)
+    lat = C.lookup(F.col("boro"), {b: c[0] for b, c in K.BOROUGH_CENTROIDS.items()})
+    lon = C.lookup(F.col("boro"), {b: c[1] for b, c in K.BOROUGH_CENTROIDS.items()})
+    return rows.select("row_id", "boro", lat.alias("boro_latitude"), lon.alias("boro_longitude"))
+
+
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recomputes every dashboard table from the featured table and writes each one.
 
@@ -328,3 +353,23 @@ FROM v LEFT JOIN l ON v.id = l.camis"""
 VALID_COORDINATES_SQL = f"""WITH {CLASSIFIED_CTE}
 SELECT row_id, latitude, longitude FROM cleaned
 WHERE latitude IS NOT NULL AND longitude IS NOT NULL AND latitude <> 0 AND longitude <> 0"""
+
+GRADE_FROM_SCORE_SQL = f"""WITH {CLASSIFIED_CTE},
+g AS (SELECT row_id, grade, CASE WHEN score <= 13 THEN 'A' WHEN score <= 27 THEN 'B' WHEN score > 27 THEN 'C' END AS derived_grade FROM cleaned)
+SELECT row_id, derived_grade, CASE WHEN grade IN ('A', 'B', 'C') THEN grade = derived_grade END AS agrees FROM g"""
+
+RISK_CATEGORY_SQL = f"""WITH {FEATURES_CTE},
+b AS (SELECT row_id, historical_fail_rate AS probability,
+             CASE WHEN historical_fail_rate >= 0.7 THEN 'HIGH' WHEN historical_fail_rate >= 0.4 THEN 'MEDIUM' ELSE 'LOW' END AS risk_level
+      FROM feat)
+SELECT row_id, probability, risk_level,
+       CASE risk_level WHEN 'HIGH' THEN '#ff4444' WHEN 'MEDIUM' THEN '#ffaa00' ELSE '#00C851' END AS color,
+       CASE risk_level WHEN 'HIGH' THEN 'Immediate attention recommended' WHEN 'MEDIUM' THEN 'Monitor closely'
+            ELSE 'Normal risk profile' END AS description
+FROM b"""
+
+BOROUGH_CENTROIDS_SQL = f"""WITH {CLASSIFIED_CTE},
+c(boro, lat, lon) AS (VALUES ('MANHATTAN', 40.7831, -73.9712), ('BROOKLYN', 40.6782, -73.9442), ('QUEENS', 40.7282, -73.7949),
+                             ('BRONX', 40.8448, -73.8648), ('STATEN ISLAND', 40.5795, -74.1502))
+SELECT x.row_id, x.boro, CAST(c.lat AS DOUBLE) AS boro_latitude, CAST(c.lon AS DOUBLE) AS boro_longitude
+FROM cleaned x LEFT JOIN c ON x.boro = c.boro"""

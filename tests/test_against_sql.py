@@ -12,6 +12,10 @@ CASES = [
     (ingest.cleaning_loss, ingest.CLEAN_LOSS_REPORT_SQL),
     (ingest.clean_rejects, ingest.CLEAN_REJECTS_SQL),
     (ingest.dedup_rows, ingest.REPEATED_ROWS_SQL),
+    (ingest.stage_csv_export, ingest.CLEANED_INSPECTIONS_SQL),
+    (reporting.grade_from_score, reporting.GRADE_FROM_SCORE_SQL),
+    (reporting.risk_category, reporting.RISK_CATEGORY_SQL),
+    (reporting.borough_centroids, reporting.BOROUGH_CENTROIDS_SQL),
     (profiling.validate_data, profiling.VALIDATION_RULES_SQL),
     (profiling.data_summary, profiling.CLEANED_SUMMARY_SQL),
     (profiling.missing_profile, profiling.MISSING_PROFILE_SQL),
