@@ -18,8 +18,9 @@ own elements, and its groups' totals feed the level above. The restaurant
 window only sees one row per day, the day window one row per slice, and the
 row window at most one slice of rows, so no task holds more than a bounded
 piece of a hot restaurant. Prefixes are then pushed back down with two joins
-on the group keys. The full table is shuffled once (by slice key); everything
-else moves per-slice or per-day summaries.
+on the group keys. The wide rows are shuffled once (by slice key, for the
+final join); a narrow projection of keys and numbers is shuffled once more to
+get the slice totals; everything else moves per-slice or per-day summaries.
 
 The summaries form a monoid: `combine(a, b)` is the summary of the rows of `a`
 followed by the rows of `b`, and the empty summary has `n = 0`.
@@ -149,9 +150,11 @@ def history_scan(
     own = _row_summary(F.col(label), sc.cast("double"), crit, pest, temp, high)
     rows = base.select("*", *_named(own, "o_"))
 
-    # Level 1: rows within a slice.
-    rows = _exclusive_scan(rows, "o_", "r_", ["_ek", "_d", "_sl"], [order_key])
-    slices = _group_totals(rows, "o_", "r_", ["_ek", "_d", "_sl"], F.col(order_key), [])
+    # Level 1: rows within a slice, on a narrow projection (keys and the numeric
+    # summary only), to get each slice's total.
+    narrow = rows.select("_ek", "_d", "_sl", order_key, *[f"o_{f}" for f in ALL_FIELDS])
+    narrow = _exclusive_scan(narrow, "o_", "r_", ["_ek", "_d", "_sl"], [order_key])
+    slices = _group_totals(narrow, "o_", "r_", ["_ek", "_d", "_sl"], F.col(order_key), [])
 
     # Level 2: slices within a day.
     slices = _exclusive_scan(slices, "o_", "s_", ["_ek", "_d"], ["_sl"])
@@ -180,7 +183,10 @@ def history_scan(
         F.col("s_n").alias("_slice_day_pos"),
         "v_n", "v_sc", "v_sp", "v_st", "v_sh", "prev_date", "first_date", "_year_before",
     )
+    # The wide rows are shuffled once, by the join on the slice key; the row
+    # window after it needs the same partitioning and adds no exchange.
     out = rows.join(slices, ["_ek", "_d", "_sl"])
+    out = _exclusive_scan(out, "o_", "r_", ["_ek", "_d", "_sl"], [order_key])
     hist = _combine(_fields("c_"), _fields("r_"))
     day_pos = F.col("_slice_day_pos") + F.col("r_n")
     keep = [c for c in df.columns]
