@@ -35,7 +35,7 @@ def model_features(spark: SparkSession, data_dir: str, test_year: int = K.TEST_Y
             *[C.sanitize(c).alias(c) for c in features.MODEL_FEATURES],
         )
 
-    return store.materialize(spark, "model_matrix", key, build).select(
+    return store.materialize(spark, "model_matrix", key, build, partition_by=["split"]).select(
         "row_id", "split", "inspection_failed", *features.MODEL_FEATURES
     )
 
@@ -236,3 +236,26 @@ t AS (SELECT sum(pos) AS P, sum(neg) AS N FROM s),
 c AS (SELECT probability, sum(pos) OVER (ORDER BY probability DESC) AS cp, sum(neg) OVER (ORDER BY probability DESC) AS cn FROM s)
 SELECT CAST('infinity' AS DOUBLE) AS threshold, 0.0 AS fpr, 0.0 AS tpr
 UNION ALL SELECT probability, CASE WHEN N = 0 THEN 0.0 ELSE cn / N END, CASE WHEN P = 0 THEN 0.0 ELSE cp / P END FROM c, t"""
+
+_stand_in_rows = " UNION ALL ".join(
+    f"SELECT '{m}' AS model, inspection_failed AS label, {m} AS probability, "
+    f"CASE WHEN {m} > 0.5 THEN 1 ELSE 0 END AS prediction FROM mm WHERE split = 'test'"
+    for m in STAND_IN_MODELS
+)
+
+MODEL_COMPARISON_SQL = f"""WITH {MODEL_MATRIX_CTE},
+s AS ({_stand_in_rows}),
+c AS (SELECT model, count(*) AS rows,
+             count(*) FILTER (WHERE label = 1 AND prediction = 1) AS tp, count(*) FILTER (WHERE label = 0 AND prediction = 1) AS fp,
+             count(*) FILTER (WHERE label = 0 AND prediction = 0) AS tn, count(*) FILTER (WHERE label = 1 AND prediction = 0) AS fn
+      FROM s GROUP BY model),
+r AS (SELECT model, {_div.format(n="(tp + tn)", d="rows")} AS accuracy, {_prec} AS precision, {_rec} AS recall FROM c),
+g AS (SELECT model, probability, count(*) FILTER (WHERE label = 1) AS pos, count(*) FILTER (WHERE label = 0) AS neg
+      FROM s GROUP BY model, probability),
+b AS (SELECT *, coalesce(sum(neg) OVER (PARTITION BY model ORDER BY probability
+                                         ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS below FROM g),
+a AS (SELECT model, CASE WHEN sum(pos) > 0 AND sum(neg) > 0 THEN sum(pos * (below + 0.5 * neg)) / (sum(pos) * sum(neg)) END AS roc_auc
+      FROM b GROUP BY model)
+SELECT r.model, accuracy, precision, recall,
+       CASE WHEN precision + recall = 0 THEN 0.0 ELSE 2 * precision * recall / (precision + recall) END AS f1, roc_auc
+FROM r JOIN a USING (model)"""

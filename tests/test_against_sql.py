@@ -59,6 +59,7 @@ CASES = [
     (evaluation.confusion_matrix, evaluation.CONFUSION_MATRIX_SQL),
     (evaluation.classification_report, evaluation.CLASSIFICATION_REPORT_SQL),
     (evaluation.roc_curve, evaluation.ROC_CURVE_SQL),
+    (evaluation.model_comparison, evaluation.MODEL_COMPARISON_SQL),
     (refresh.api_feed_load, refresh.API_FEED_LOAD_SQL),
     (refresh.inspection_refresh_merge, refresh.INSPECTION_REFRESH_MERGE_SQL),
 ]
