@@ -286,3 +286,28 @@ def approx_score_quantiles(df: DataFrame, accuracy: int = 1000) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("rows"), q.alias("_q"))
         .select("cuisine_description", "rows", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"))
     )
+
+
+def visit_outcomes(df: DataFrame, label: str = "inspection_failed") -> DataFrame:
+    """One row per visit (restaurant and date): violations, critical ones, top score, grade, outcome.
+
+    A plain grouped aggregate with partial aggregation, so a restaurant with
+    very many visits or rows costs no single task more than its share.
+    """
+    def latest(c):
+        # Latest non-null value of the visit, by row id.
+        return F.expr(f"max_by({c}, row_id) FILTER (WHERE {c} IS NOT NULL)")
+
+    return (
+        df.filter(F.col("camis").isNotNull())
+        .groupBy("camis", "inspection_date")
+        .agg(
+            latest("boro").alias("boro"),
+            latest("cuisine_description").alias("cuisine_description"),
+            F.count(F.lit(1)).alias("violations"),
+            F.count_if(F.upper(F.col("critical_flag")) == "CRITICAL").alias("critical_violations"),
+            F.max("score").alias("max_score"),
+            latest("grade").alias("grade"),
+            F.max(label).cast("int").alias("failed"),
+        )
+    )

@@ -160,6 +160,11 @@ def borough_centroids(spark, data_dir):
     return rows.select("row_id", "boro", lat.alias("boro_latitude"), lon.alias("boro_longitude"))
 
 
+def visit_outcomes(spark, data_dir):
+    """One row per inspection visit with its violation counts, top score, grade and outcome."""
+    return reports.visit_outcomes(_labelled(spark, data_dir))
+
+
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recomputes every dashboard table from the featured table and writes each one.
 
@@ -373,3 +378,11 @@ c(boro, lat, lon) AS (VALUES ('MANHATTAN', 40.7831, -73.9712), ('BROOKLYN', 40.6
                              ('BRONX', 40.8448, -73.8648), ('STATEN ISLAND', 40.5795, -74.1502))
 SELECT x.row_id, x.boro, CAST(c.lat AS DOUBLE) AS boro_latitude, CAST(c.lon AS DOUBLE) AS boro_longitude
 FROM cleaned x LEFT JOIN c ON x.boro = c.boro"""
+
+VISIT_OUTCOMES_SQL = f"""WITH {LABELLED_CTE}
+SELECT camis, inspection_date, arg_max(boro, row_id) FILTER (WHERE boro IS NOT NULL) AS boro,
+       arg_max(cuisine_description, row_id) FILTER (WHERE cuisine_description IS NOT NULL) AS cuisine_description,
+       count(*) AS violations, count(*) FILTER (WHERE upper(critical_flag) = 'CRITICAL') AS critical_violations,
+       max(score) AS max_score, arg_max(grade, row_id) FILTER (WHERE grade IS NOT NULL) AS grade,
+       CAST(max(inspection_failed) AS INTEGER) AS failed
+FROM lab WHERE camis IS NOT NULL GROUP BY camis, inspection_date"""

@@ -50,6 +50,7 @@ CASES = [
     (reporting.risk_card, reporting.RISK_CARD_SQL),
     (reporting.id_lookup, reporting.ID_LOOKUP_SQL),
     (reporting.valid_coordinates, reporting.VALID_COORDINATES_SQL),
+    (reporting.visit_outcomes, reporting.VISIT_OUTCOMES_SQL),
     (evaluation.model_features, evaluation.MODEL_FEATURES_SQL),
     (evaluation.temporal_split, evaluation.TEMPORAL_SPLIT_SQL),
     (evaluation.class_weights, evaluation.CLASS_WEIGHTS_SQL),
