@@ -116,12 +116,12 @@ def name_searches(cleaned: DataFrame, requests: DataFrame, first_k: int = 10) ->
         hits.groupBy("term", "camis")
         .agg(F.min_by(F.struct("row_id", "dba", "boro", "cuisine_description"), F.struct(*[F.col(c) for c in ORDER])).alias("_f"))
     )
-    per_term = first.select(
-        "term", "camis",
-        F.count(F.lit(1)).over(Window.partitionBy("term")).alias("match_count"),
-        F.row_number().over(Window.partitionBy("term").orderBy("camis")).alias("_k"),
-        "_f",
-    ).filter(F.col("_k") <= first_k)
+    # The count is an aggregate; the ten smallest ids come from a rank filter,
+    # which Spark turns into a per-partition top-k before the shuffle.
+    counts = first.groupBy("term").agg(F.count(F.lit(1)).alias("match_count"))
+    ranked = first.withColumn("_k", F.row_number().over(Window.partitionBy("term").orderBy("camis")))
+    top = ranked.filter(F.col("_k") <= first_k).drop("_k")
+    per_term = top.join(counts, "term")
     return asks.join(per_term, "term").select(
         "request_id", "match_count", "camis",
         F.col("_f.row_id").alias("row_id"), F.col("_f.dba").alias("dba"),
