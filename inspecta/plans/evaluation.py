@@ -157,7 +157,7 @@ def model_comparison(spark, data_dir):
     return comparison_table(scored)
 
 
-# ---- Reference SQL -------------------------------------------------------
+# ---- Check SQL: each result stated in plain SQL over the raw tables --------
 
 _features_list = ", ".join(
     f"CASE WHEN {c} IS NULL OR isnan(CAST({c} AS DOUBLE)) OR isinf(CAST({c} AS DOUBLE)) THEN 0.0 ELSE CAST({c} AS DOUBLE) END AS {c}"

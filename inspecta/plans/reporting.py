@@ -233,7 +233,7 @@ def exploratory_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
-# ---- Reference SQL -------------------------------------------------------
+# ---- Check SQL: each result stated in plain SQL over the raw tables --------
 
 HEADLINE_KPIS_SQL = f"""WITH {LABELLED_CTE}
 SELECT count(*) AS inspections, count(DISTINCT camis) AS restaurants,

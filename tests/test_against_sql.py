@@ -1,4 +1,4 @@
-"""Every job with reference SQL gives the same rows as that SQL run in DuckDB."""
+"""Every job with a check SQL statement gives the same rows as that SQL run in DuckDB."""
 
 import os
 
