@@ -126,3 +126,36 @@ def test_importance_ranks_and_unknown_model(spark, d):
     assert (imp.importance.diff().dropna() <= 0).all()
     with pytest.raises(ValueError):
         training.feature_importance(spark, d, "svm")
+
+
+def test_batched_tree_shap_equals_per_row_walk():
+    # Random made-up trees with repeated split features.
+    rng = np.random.default_rng(7)
+
+    def rand_tree(depth, m):
+        left, right, feat, thr, val, cov = [], [], [], [], [], []
+
+        def node(level, c):
+            i = len(left)
+            left.append(-1), right.append(-1), feat.append(0), thr.append(0.0), val.append(0.0), cov.append(c)
+            if level < depth and c > 2:
+                cl = int(rng.integers(1, c))
+                feat[i], thr[i] = int(rng.integers(0, m)), float(rng.normal())
+                left[i] = node(level + 1, cl)
+                right[i] = node(level + 1, c - cl)
+            else:
+                val[i] = float(rng.normal())
+            return i
+
+        node(0, 200)
+        return explain.Tree(left, right, feat, thr, val, cov)
+
+    for _ in range(3):
+        t = rand_tree(6, 4)
+        x = rng.normal(size=(30, 4))
+        batch = np.zeros((30, 4))
+        explain.tree_shap_batch(t, x, batch)
+        rows = np.zeros((30, 4))
+        for r in range(30):
+            explain.tree_shap(t, x[r], rows[r])
+        assert np.allclose(batch, rows, atol=1e-12)
