@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from inspecta.functions import constants as K
 from inspecta.operators import feed, features
+from inspecta.plans import store
 from inspecta.sources.export import FEED_SCHEMA
 
 
@@ -48,6 +49,58 @@ def monthly_trend(current: DataFrame) -> DataFrame:
     )
 
 
+def _contribution(versions: DataFrame, sign: int) -> DataFrame:
+    """Signed (month, rows, fails) of record versions that pass the cleaning filters."""
+    kept = features.with_labels(versions.filter(F.col("reason").isNull()))
+    return kept.select(
+        F.date_format("inspection_date", "yyyy-MM").alias("month"),
+        F.lit(sign).cast("long").alias("d_rows"),
+        (F.col("inspection_failed") * sign).cast("long").alias("d_fails"),
+    )
+
+
+def _update_trend(spark: SparkSession, output_dir: str, batch: DataFrame, batch_id: int) -> None:
+    """Trend after this batch = trend before it + new versions − the versions they replace.
+
+    The replaced versions are the newest earlier change rows of this batch's
+    record ids (a semi join, so only those records are aggregated); the
+    previous trend is the one written by the latest earlier batch.
+    """
+    ids = batch.select("record_id")
+    earlier = (
+        spark.read.schema(_change_schema(spark).add("batch_id", "long"))
+        .parquet(_changes_path(output_dir))
+        .filter(F.col("batch_id") < batch_id)
+        .join(ids, "record_id", "left_semi")
+    )
+    old = feed.latest_versions(earlier.drop("batch_id"))
+    delta = (
+        _contribution(batch, 1)
+        .unionByName(_contribution(old, -1))
+        .groupBy("month")
+        .agg(F.sum("d_rows").alias("d_rows"), F.sum("d_fails").alias("d_fails"))
+    )
+    previous = _previous_trend(spark, output_dir, batch_id)
+    merged = previous.join(delta, "month", "full_outer").select(
+        "month",
+        (F.coalesce("inspections", F.lit(0)) + F.coalesce("d_rows", F.lit(0))).alias("inspections"),
+        (F.coalesce("fails", F.lit(0)) + F.coalesce("d_fails", F.lit(0))).alias("fails"),
+    )
+    merged.filter(F.col("inspections") > 0).write.mode("overwrite").parquet(
+        f"{_trend_path(output_dir)}/batch_id={batch_id}"
+    )
+
+
+def _previous_trend(spark: SparkSession, output_dir: str, batch_id: int) -> DataFrame:
+    empty = spark.createDataFrame([], "month string, inspections long, fails long")
+    if not store.exists(spark, _trend_path(output_dir)):
+        return empty
+    trend = spark.read.schema("month string, inspections long, fails long, batch_id long").parquet(_trend_path(output_dir))
+    before = trend.filter(F.col("batch_id") < batch_id)
+    last = before.agg(F.max("batch_id").alias("batch_id"))
+    return before.join(F.broadcast(last), "batch_id").select("month", "inspections", "fails")
+
+
 def run(
     spark: SparkSession,
     landing_dir: str,
@@ -74,12 +127,14 @@ def run(
     ).select("record_id", *[F.col(f"_v.{c}").alias(c) for c in cols])
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
+        # The batch feeds the change files and the trend update; keep it once.
+        batch = batch.persist()
         batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(
             f"{_changes_path(output_dir)}/batch_id={batch_id}"
         )
         if with_trend:
-            trend = monthly_trend(current_from_changes(batch.sparkSession, output_dir))
-            trend.write.mode("overwrite").parquet(f"{_trend_path(output_dir)}/batch_id={batch_id}")
+            _update_trend(batch.sparkSession, output_dir, batch, batch_id)
+        batch.unpersist()
 
     query = (
         state.writeStream.outputMode("update")
@@ -95,4 +150,6 @@ def latest_trend(spark: SparkSession, output_dir: str) -> DataFrame:
     """The monthly trend written by the newest micro-batch."""
     trend = spark.read.parquet(_trend_path(output_dir))
     newest = trend.agg(F.max("batch_id").alias("batch_id"))
-    return trend.join(F.broadcast(newest), "batch_id").select("month", "inspections", "failure_rate")
+    return trend.join(F.broadcast(newest), "batch_id").select(
+        "month", "inspections", (F.col("fails") / F.col("inspections")).alias("failure_rate")
+    )
