@@ -127,14 +127,14 @@ def run(
     ).select("record_id", *[F.col(f"_v.{c}").alias(c) for c in cols])
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        # The batch feeds the change files and the trend update; keep it once.
-        batch = batch.persist()
-        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(
-            f"{_changes_path(output_dir)}/batch_id={batch_id}"
-        )
+        folder = f"{_changes_path(output_dir)}/batch_id={batch_id}"
+        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(folder)
         if with_trend:
-            _update_trend(batch.sparkSession, output_dir, batch, batch_id)
-        batch.unpersist()
+            # Read the batch back from its change files rather than running the
+            # stateful micro-batch plan a second time.
+            session = batch.sparkSession
+            written = session.read.parquet(folder).drop("batch_id")
+            _update_trend(session, output_dir, written, batch_id)
 
     query = (
         state.writeStream.outputMode("update")
