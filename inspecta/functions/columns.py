@@ -130,6 +130,11 @@ def cuisine_category(c: str | Column, groups=K.CUISINE_GROUPS) -> Column:
     return expr.otherwise(F.lit("OTHER"))
 
 
+def one_hot(c: str | Column, values: Sequence[str], prefix: str) -> list[Column]:
+    """One boolean column `{prefix}_{value}` per value; null matches none of them."""
+    return [F.coalesce(col(c) == F.lit(v), F.lit(False)).alias(f"{prefix}_{v}") for v in values]
+
+
 def contains_any(c: str | Column, words: Iterable[str]) -> Column:
     """1 when the text contains any of the words ignoring case; null gives 0."""
     u = F.upper(col(c))

@@ -3,7 +3,10 @@ inspection-pattern and violation features, one row per cleaned row.
 
 Feature groups are column lists over the output of `history.history_scan`, so
 the whole table is built by one prefix scan, broadcast (size-checked) joins of
-the learned rates and one cross join of the one-row fill values.
+the learned rates and one cross join of the one-row fill values. The table also
+carries one-hot borough and cuisine-group indicators, and `FEATURE_GROUPS` is
+the documented 36-feature catalogue that `feature_catalog` / `feature_group`
+check a table against.
 """
 
 from __future__ import annotations
@@ -42,6 +45,34 @@ VIOLATION_COLUMNS = (
     "any_pest_violation", "any_temp_violation", "any_high_risk_violation", "critical_count_this_inspection",
 )
 
+# One-hot indicator columns over fixed vocabularies: every valid borough and
+# every cuisine group, so the featured table has the same schema for any input
+# (a value that does not occur gives an all-false column).
+CUISINE_GROUP_VALUES = tuple(name for name, _ in K.CUISINE_GROUPS) + ("OTHER",)
+ONE_HOT_COLUMNS = tuple(f"boro_{b}" for b in K.BOROUGHS) + tuple(f"cuisine_{g}" for g in CUISINE_GROUP_VALUES)
+
+# The documented feature catalogue: 36 features in six groups, in catalogue order.
+FEATURE_GROUPS = {
+    "historical": (
+        "prev_inspection_count", "historical_fail_rate", "historical_avg_score", "historical_max_score",
+        "prev_score", "prev_failed", "historical_critical_count", "consecutive_fails", "consecutive_passes",
+        "score_trend",
+    ),
+    "temporal": (
+        "inspection_month", "inspection_day_of_week", "month_sin", "month_cos", "is_summer", "is_winter",
+        "days_since_last_inspection", "inspection_overdue", "is_monday", "is_friday", "restaurant_age_days",
+    ),
+    "geographic": (
+        "borough_risk_score", "zipcode_risk_score", "boro_MANHATTAN", "boro_BROOKLYN", "boro_QUEENS",
+        "boro_BRONX", "boro_STATEN ISLAND",
+    ),
+    "cuisine": ("cuisine_risk_score", "cuisine_category"),
+    "inspection_pattern": (
+        "is_initial_inspection", "is_reinspection", "is_complaint_inspection", "inspection_number_this_year",
+    ),
+    "violation": ("violation_count_this_inspection", "any_high_risk_violation"),
+}
+
 # The 45 model features, in model order.
 MODEL_FEATURES = (
     "prev_inspection_count", "historical_fail_rate", "historical_avg_score", "historical_max_score",
@@ -178,9 +209,25 @@ def finish(staged: DataFrame, rates: DataFrame, broadcast_rates: bool) -> DataFr
         *encoding.cuisine_columns(),
         *PATTERN_COLUMNS,
         *VIOLATION_COLUMNS,
+        *C.one_hot("boro", K.BOROUGHS, "boro"),
+        *C.one_hot(C.cuisine_category(F.col("cuisine_description")), CUISINE_GROUP_VALUES, "cuisine"),
     )
 
 
+def feature_catalog(table: DataFrame) -> list[tuple[str, str, bool]]:
+    """(group, feature, present in the table) for every catalogue feature."""
+    have = set(table.columns)
+    return [(g, f, f in have) for g, names in FEATURE_GROUPS.items() for f in names]
+
+
+def feature_group(table: DataFrame, group: str, key: str = "row_id") -> DataFrame:
+    """The key and the catalogue features of one group that the table holds."""
+    if group not in FEATURE_GROUPS:
+        raise ValueError(f"unknown feature group {group}")
+    have = set(table.columns)
+    return table.select(key, *[F.col(f"`{f}`") for f in FEATURE_GROUPS[group] if f in have])
+
+
 def build(cleaned: DataFrame, rates: DataFrame, broadcast_rates: bool,
           slice_width: int = history.DEFAULT_SLICE_WIDTH) -> DataFrame:
     """The featured table in one plan (the jobs store `history_stage` in between)."""

@@ -116,3 +116,45 @@ def test_approximate_reports_within_bounds(spark, data_root):
         for value, target in ((row.p50, 0.5 * n), (row.p90, 0.9 * n)):
             lo, hi = np.searchsorted(s, value, "left"), np.searchsorted(s, value, "right")
             assert lo - 0.01 * n <= target <= hi + 0.01 * n
+
+
+def test_one_hot_marks_exactly_one_value(spark):
+    # Hand-made rows; the null borough and unknown cuisine are deliberate odd rows.
+    rows = [("QUEENS", "Thai"), ("STATEN ISLAND", None), (None, "Pizza/Italian"), ("BRONX", "Ethiopian")]
+    df = spark.createDataFrame(rows, "boro string, cuisine_description string")
+    out = df.select(
+        *C.one_hot("boro", ("MANHATTAN", "QUEENS", "BRONX", "STATEN ISLAND"), "boro"),
+        *C.one_hot(C.cuisine_category("cuisine_description"), features.CUISINE_GROUP_VALUES, "cuisine"),
+    ).collect()
+    assert [r["boro_QUEENS"] for r in out] == [True, False, False, False]
+    assert [r["boro_STATEN ISLAND"] for r in out] == [False, True, False, False]
+    assert not any(r[c] for r in out[2:3] for c in ("boro_MANHATTAN", "boro_QUEENS", "boro_BRONX", "boro_STATEN ISLAND"))
+    groups = [[g for g in features.CUISINE_GROUP_VALUES if r[f"cuisine_{g}"]] for r in out]
+    assert groups == [["ASIAN"], ["OTHER"], ["EUROPEAN"], ["OTHER"]]
+
+
+def test_feature_catalog_groups():
+    assert sum(len(v) for v in features.FEATURE_GROUPS.values()) == 36
+    assert list(features.FEATURE_GROUPS) == [
+        "historical", "temporal", "geographic", "cuisine", "inspection_pattern", "violation",
+    ]
+
+
+def test_featured_table_one_hot_agrees_with_codes(spark, data_root):
+    import os
+
+    from inspecta.plans import featuring
+
+    table = featuring.featured(spark, os.path.join(data_root, "odd"))
+    assert all(c in table.columns for c in features.ONE_HOT_COLUMNS)
+    boro_hot = F.coalesce(*[F.when(F.col(f"`boro_{b}`"), F.lit(b)) for b in ("MANHATTAN", "BROOKLYN", "QUEENS", "BRONX", "STATEN ISLAND")])
+    group_hot = F.coalesce(*[F.when(F.col(f"cuisine_{g}"), F.lit(g)) for g in features.CUISINE_GROUP_VALUES])
+    hot_counts = sum(F.col(f"`{c}`").cast("int") for c in features.ONE_HOT_COLUMNS)
+    bad = table.filter(
+        ~boro_hot.eqNullSafe(F.col("boro")) | (group_hot != F.col("cuisine_category")) | (hot_counts != 2)
+    )
+    assert bad.count() == 0
+    present = {f: p for _, f, p in features.feature_catalog(table)}
+    assert all(present.values())
+    assert features.feature_group(table, "geographic").columns[0] == "row_id"
+    assert len(features.feature_group(table, "geographic").columns) == 8
