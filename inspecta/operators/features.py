@@ -189,7 +189,7 @@ def finish(staged: DataFrame, rates: DataFrame, broadcast_rates: bool) -> DataFr
     filled = staged.crossJoin(F.broadcast(fills))
     gap = F.coalesce(F.col("_gap").cast("double"), F.col("_fill_gap"))
     enc = encoding.apply_rates(filled, rates, broadcast_rates)
-    return enc.select(
+    table = enc.select(
         *[c for c in base_cols if c in _CLEANED_AND_LABELS],
         F.col("prev_inspection_count"),
         F.coalesce("historical_fail_rate", "_fill_rate").alias("historical_fail_rate"),
@@ -209,8 +209,10 @@ def finish(staged: DataFrame, rates: DataFrame, broadcast_rates: bool) -> DataFr
         *encoding.cuisine_columns(),
         *PATTERN_COLUMNS,
         *VIOLATION_COLUMNS,
-        *C.one_hot("boro", K.BOROUGHS, "boro"),
-        *C.one_hot(C.cuisine_category(F.col("cuisine_description")), CUISINE_GROUP_VALUES, "cuisine"),
+    )
+    # Indicators read the finished category column, so the group is matched once per row.
+    return table.select(
+        "*", *C.one_hot("boro", K.BOROUGHS, "boro"), *C.one_hot("cuisine_category", CUISINE_GROUP_VALUES, "cuisine")
     )
 
 
