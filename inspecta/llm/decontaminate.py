@@ -99,13 +99,14 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, shingle: int = SHINGL
                         out.append((doc, version, tx.signed(near[i, column[hit == i]]).tolist(), tx.signed(np.unique(inside)).tolist()))
             yield pd.DataFrame(out, columns=["doc_id", "version", "keys", "inside"])
 
-    kind = documents.schema["doc_id"].dataType.simpleString()
-    texts = documents.select("doc_id", F.xxhash64("text").alias("version"), F.col("text").cast("binary").alias("text"))
-    found = texts.mapInPandas(windows, f"doc_id {'string' if kind == 'void' else kind}, version long, keys array<long>, inside array<long>")
+    # As text, ids pass through pandas unchanged even beside nulls.
+    texts = documents.select(F.col("doc_id").cast("string").alias("doc_id"), F.xxhash64("text").alias("version"), F.col("text").cast("binary").alias("text"))
+    found = texts.mapInPandas(windows, "doc_id string, version long, keys array<long>, inside array<long>")
     share = F.size(F.array_intersect("shingles", "inside")) / F.size("shingles")
     return (
         found.select("doc_id", "version", "inside", F.explode("keys").alias("key")).join(keys, "key")
         .groupBy("doc_id", "version", "item_id").agg(F.max(share).alias("containment")).where(F.col("containment") >= containment)
+        .withColumn("doc_id", F.col("doc_id").cast(documents.schema["doc_id"].dataType))
     )
 
 

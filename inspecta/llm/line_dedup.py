@@ -82,7 +82,7 @@ def remove_repeated_runs(documents: DataFrame, min_words: int = MIN_WORDS) -> Da
     compared without trailing spaces. All other columns stay as they are; columns
     named like the two counts are replaced.
     """
-    rows = documents.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("version"), "text")
+    rows = documents.select(F.struct(*[c for c in documents.columns if c != "text"]).alias("row"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("version"), "text")
     removed = repeated_lines(rows.select("id", "version", "text"), min_words)
     joined = rows.alias("d").join(removed.alias("r"), F.expr("d.id <=> r.id and d.version = r.version"), "left")
     # The lambda's variable holds the split text, which is thus split once per document.

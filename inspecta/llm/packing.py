@@ -29,7 +29,7 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 DIMENSIONS = 4
 DEPTH = 12
 
-PIECES = "doc_id {kind}, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
+PIECES = "doc_id string, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 
 
 def hilbert_key(axes: np.ndarray, depth: int) -> np.ndarray:
@@ -177,8 +177,10 @@ def pack(documents: DataFrame, tokenizer: str, sequence: int = SEQUENCE, end: in
     # Copies have one place; the id and a hash of the text spread them over partitions.
     order = ["place", "doc_id", "version"]
     placed = documents.select(place(F.col("text").cast("binary")).alias("place"), "doc_id", F.xxhash64("text").alias("version"), "text")
-    kind = documents.schema["doc_id"].dataType.simpleString()
-    return placed.repartitionByRange(*order).sortWithinPartitions(*order).select("doc_id", "text").mapInPandas(pieces, PIECES.format(kind=kind))
+    kind = documents.schema["doc_id"].dataType
+    # As text, ids pass through pandas unchanged even beside nulls.
+    rows = placed.repartitionByRange(*order).sortWithinPartitions(*order).select(F.col("doc_id").cast("string").alias("doc_id"), "text")
+    return rows.mapInPandas(pieces, PIECES).withColumn("doc_id", F.col("doc_id").cast(kind))
 
 
 def packed_documents(spark: SparkSession, data: str) -> DataFrame:

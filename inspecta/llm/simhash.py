@@ -175,26 +175,40 @@ def near_links(prints: DataFrame, bits: int = MAX_BITS) -> DataFrame:
     return dealt.select("cell", "print", "home").repartition("cell").sortWithinPartitions("cell", F.desc("home")).mapInPandas(compare, "a long, b long")
 
 
-def near_duplicates(documents: DataFrame, size: int = SHINGLE_WORDS, bits: int = MAX_BITS) -> DataFrame:
-    """One row per document: `doc_id`, `fingerprint` (16 hex digits) and `component_id`.
-
-    The component is the smallest `doc_id` that links of at most `bits` differing bits
-    reach, the document itself included. Rows with equal ids or null ids keep a row
-    each; a group in which every id is null has a null component. Null texts are empty.
-    """
+def _grouped(documents: DataFrame, size: int, bits: int) -> DataFrame:
+    """Per document: `doc_id`, `version` (hash of its text), `print`, the group's `root` and `component_id`."""
 
     @F.pandas_udf("long")
     def prints(texts: pd.Series) -> pd.Series:
         return pd.Series(np.array([simhash(t, size) for t in texts], np.uint64).view(np.int64))
 
     work_dir(documents.sparkSession)
-    found = documents.select("doc_id", prints(F.col("text").cast("binary")).alias("print")).checkpoint()
+    found = documents.select("doc_id", F.xxhash64("text").alias("version"), prints(F.col("text").cast("binary")).alias("print")).checkpoint()
     distinct = found.groupBy("print").agg(F.min("doc_id").alias("first"))
     nodes = connected_components(near_links(distinct.select("print"), bits))
     roots = distinct.join(nodes, F.col("print") == F.col("node"), "left").select("print", "first", F.coalesce("component", "print").alias("root"))
     groups = roots.groupBy("root").agg(F.min("first").alias("component_id"))
-    of_print = roots.join(groups, "root").select("print", "component_id")
-    return found.join(of_print, "print").select("doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
+    return found.join(roots.join(groups, "root").select("print", "root", "component_id"), "print")
+
+
+def near_duplicates(documents: DataFrame, size: int = SHINGLE_WORDS, bits: int = MAX_BITS) -> DataFrame:
+    """One row per document: `doc_id`, `fingerprint` (16 hex digits) and `component_id`.
+
+    The component is the smallest `doc_id` that links of at most `bits` differing bits
+    reach, the document itself included. Rows with equal ids or null ids keep a row
+    each; a group in which every id is null has a null component. Null texts are empty.
+    """
+    return _grouped(documents, size, bits).select("doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def remove_near_duplicates(documents: DataFrame, size: int = SHINGLE_WORDS, bits: int = MAX_BITS) -> DataFrame:
+    """The document with the smallest id of each group, with all its columns; null ids come last."""
+    row = F.struct(F.col("doc_id").isNull(), F.col("doc_id").cast("string").alias("id"), "version")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "version")
+    chosen = _grouped(documents, size, bits).groupBy("root").agg(F.min_by(row, order).alias("row")).select(F.coalesce("row.id", F.lit("")).alias("id"), "row.version")
+    rows = documents.select(F.struct("*").alias("row"), F.coalesce(F.col("doc_id").cast("string"), F.lit("")).alias("id"), F.xxhash64("text").alias("version"))
+    # Repeated rows share id and text; one of them stays.
+    return rows.join(chosen, ["id", "version"], "left_semi").dropDuplicates(["id", "version"]).select("row.*")
 
 
 def document_groups(spark: SparkSession, data: str) -> DataFrame:

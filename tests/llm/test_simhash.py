@@ -75,3 +75,11 @@ def test_null_and_repeated_ids_and_empty_table(spark):
     got = simhash.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
     assert sorted((r.doc_id or 0, r.component_id or 0) for r in got.collect()) == [(0, 0), (0, 0), (7, 7), (7, 7)]
     assert simhash.near_duplicates(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_one_document_of_each_group_stays(spark):
+    rows = [(4, "a b c d e", 1, "x"), (2, "a b c d e", 2, None), (2, "a b c d e", 2, None), (None, "a b c d e", 3, "y"), (None, "f g h i", 4, "z"), (9, None, 5, "v")]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, version int, row string")
+    kept = simhash.remove_near_duplicates(documents)
+    assert kept.columns == documents.columns
+    assert sorted(r["version"] for r in kept.collect()) == [2, 4, 5]
