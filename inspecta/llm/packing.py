@@ -58,14 +58,17 @@ def hilbert_key(axes: np.ndarray, depth: int) -> np.ndarray:
 
 
 def project(text: bytes | None) -> np.ndarray:
-    """Coordinates below 2**DEPTH of a text's set of hashed words, by random signs per dimension."""
-    words = np.unique(tx.word_hashes(text))
-    if not words.size:
+    """Coordinates below 2**DEPTH of a text's hashed word beginnings, by random signs per dimension."""
+    data = np.frombuffer((text or b"") + bytes(8), np.uint8)
+    starts, ends = tx.word_bounds(data[:-8])
+    if not starts.size:
         return np.zeros(DIMENSIONS, np.int64)
-    signs = (words[:, None] >> np.arange(8, 8 + DIMENSIONS, dtype=np.uint64) & np.uint64(1)).astype(np.int64) * 2 - 1
-    # The sums are spread like a normal distribution; this evens them out over the cube.
-    even = 1 / (1 + np.exp(-1.7 * signs.sum(0) / np.sqrt(words.size)))
-    return np.minimum((even * (1 << DEPTH)).astype(np.int64), (1 << DEPTH) - 1)
+    # Up to eight bytes of each word, read as one number.
+    words = np.ndarray((data.size - 7,), "<u8", data, strides=(1,))[starts]
+    words = tx.mix(words & (np.uint64(tx.MASK) >> (8 * (8 - np.minimum(ends - starts, 8))).astype(np.uint64)))
+    mean = np.array([2 * np.count_nonzero(words & np.uint64(1 << bit)) / words.size - 1 for bit in range(8, 8 + DIMENSIONS)])
+    # Means crowd around zero; this evens them out over the cube.
+    return np.minimum(((1 << DEPTH) / (1 + np.exp(-12 * mean))).astype(np.int64), (1 << DEPTH) - 1)
 
 
 class WordTokenizer:
@@ -85,25 +88,36 @@ class WordTokenizer:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        vocabulary = self.tokenizer.get_vocab()
+        self.spaced = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.spaced[[i for token, i in vocabulary.items() if token.startswith("\u0120")]] = True  # the vocabulary's sign for a space
         self.known: dict[str, bytes] = {}
 
     def _whole(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
+        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn(self, words: set[str]) -> None:
+        """Remembers the ids of words after a space; most are encoded in one go and cut where a space begins."""
+        plain = [w for w in words if w and w == w.strip()]
+        if plain:
+            ids = self._whole(["".join(f" {w}" for w in plain)])[0]
+            starts = (4 * np.flatnonzero(self.spaced[np.frombuffer(ids, "<u4")])).tolist()
+            self.known.update((w, ids[a:b]) for w, a, b in zip(plain, starts, [*starts[1:], len(ids)], strict=True))
+        odd = [w for w in words if w not in self.known]
+        self.known.update(zip(odd, self._whole([f" {w}" for w in odd]), strict=True))
 
     def encode(self, text: str) -> np.ndarray:
         """Ids of the text as unsigned 32-bit integers."""
         if self.RUN.search(text) or any(s in text for s in self.special):
             return np.frombuffer(self._whole([text])[0], "<u4")
         first, *words = text.split(" ")
-        parts = list(map(self.known.get, words))
-        if None in parts:
-            new = list({w for w, p in zip(words, parts, strict=True) if p is None})
-            found = dict(zip(new, self._whole([f" {w}" for w in new]), strict=True))
-            parts = [found[w] if p is None else p for w, p in zip(words, parts, strict=True)]
-            if len(self.known) + len(found) > self.REMEMBERED:
-                self.known.clear()
-            self.known |= {w: p for w, p in found.items() if len(w) < 32}
-        return np.frombuffer(b"".join(self._whole([first]) + parts), "<u4")
+        new = set(words).difference(self.known)
+        if len(self.known) + len(new) > self.REMEMBERED:
+            self.known.clear()
+            new = set(words)
+        if new:
+            self._learn(new)
+        return np.frombuffer(b"".join([*self._whole([first]), *map(self.known.__getitem__, words)]), "<u4")
 
 
 @lru_cache(maxsize=2)
