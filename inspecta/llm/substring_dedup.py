@@ -4,7 +4,7 @@ A byte goes if a string of `LENGTH` bytes that covers it also starts earlier, th
 if the longest previous factor of some start before it has at least that length.
 
 Suffixes of a whole corpus don't fit anywhere, and nearly none of them repeats. So every
-string is anchored at the smallest hash among its 16-byte grams: equal strings have equal
+string is anchored at the smallest hash among its 32-byte grams: equal strings have equal
 anchors at equal places. Runs of neighbouring strings share an anchor and form a segment.
 
 1. Anchors that occur once are counted and dropped.
@@ -30,7 +30,7 @@ from inspecta.llm.key_filter import key_filter, may_hold
 from inspecta.session import work_dir
 
 LENGTH = 100
-GRAM = 16
+GRAM = 32
 WINDOW = LENGTH - GRAM + 1
 FILTER_BITS = 27
 FACTORS = tx.stream(12, 29)
@@ -46,12 +46,12 @@ def _double(h: np.ndarray, size: int, factor: np.uint64) -> np.ndarray:
 
 
 def _hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all 16-byte grams and of all strings of LENGTH bytes, along the last axis."""
+    """Hashes of all grams and of all strings of LENGTH bytes, along the last axis."""
     h = tx.BYTE_VALUES[data]
-    for i, size in enumerate((1, 2, 4, 8)):
+    for i, size in enumerate((1, 2, 4, 8, 16)):
         h = _double(h, size, FACTORS[i])
     grams = h
-    h = _double(_double(h, 16, FACTORS[4]), 32, FACTORS[5])
+    h = _double(h, GRAM, FACTORS[5])
     rest = LENGTH - 64
     return grams, tx.mix(h[..., :-rest] * FACTORS[6] + h[..., rest:])
 
@@ -115,21 +115,25 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
 
     def places(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for row in _groups(batch, lambda s: may_hold(repeated.value, s["gram"])):
-                yield row[["id", "version", "gram", "run", "first", "last"]]
+            for rows in _places(batch, lambda s, _: may_hold(repeated.value, s["gram"]), texts=False):
+                yield rows[["id", "version", "gram", "run", "first", "last"]]
 
-    found = documents.mapInPandas(places, "id long, version int, gram long, run long, first long, last long").checkpoint()
+    found = documents.mapInPandas(places, "id long, version int, gram long, run long, first long, last long")
     place = F.struct("id", "version", "first")
-    runs = found.groupBy("gram", "run").agg(F.min(place).alias("earliest"), F.count("*").alias("copies")).checkpoint()
-    whole = found.join(runs.where("copies > 1"), ["gram", "run"]).where(place > F.col("earliest")).select("id", "version", F.col("first").alias("start"), (F.col("last") + LENGTH).alias("end"))
+    # Scanning the texts again costs less than storing all places. A run's hash covers its anchor.
+    runs = found.groupBy("run").agg(F.min(place).alias("earliest"), F.count("*").alias("copies"), F.min("gram").alias("gram")).checkpoint()
+    whole = found.drop("gram").join(runs.where("copies > 1").select("run", "earliest"), "run").where(place > F.col("earliest")).select("id", "version", F.col("first").alias("start"), (F.col("last") + LENGTH).alias("end"))
 
     several = runs.groupBy("gram").count().where("count > 1").select("gram")
     compared = runs.join(several, "gram").select("gram", "run", "earliest.*")
-    wanted = key_filter(compared.select(F.col("run").alias("key")), FILTER_BITS)
+    at_first = F.col("run").bitwiseXOR(F.col("id")).bitwiseXOR(F.shiftleft("first", 13))
+    wanted = key_filter(compared.select(at_first.alias("key")), FILTER_BITS)
 
     def contents(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield from _groups(batch, lambda s: may_hold(wanted.value, s["run"]))
+            # The same key as below: a run at its first place.
+            key = lambda s, id: s["run"] ^ np.uint64(id & tx.MASK) ^ (s["first"].astype(np.uint64) << np.uint64(13))
+            yield from _places(batch, lambda s, id: may_hold(wanted.value, key(s, id)), texts=True)
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held = None
@@ -171,22 +175,23 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
     return whole.unionByName(parts)
 
 
-def _groups(batch: pd.DataFrame, keep) -> Iterator[pd.DataFrame]:
-    """The segments of some texts at a time for which `keep` holds, with their bytes."""
-    out = []
-    for k, (id, version, text) in enumerate(zip(batch["id"], batch["version"], batch["text"], strict=True)):
+def _places(batch: pd.DataFrame, keep, texts: bool) -> Iterator[pd.DataFrame]:
+    """The segments for which `keep` (of the segments and the document's id) holds, with their bytes if asked for."""
+    columns = ["id", "version", "first", "last", "anchor", "gram", "run"]
+    out, parts, size = [], [], 0
+    for id, version, text in zip(batch["id"], batch["version"], batch["text"], strict=True):
         found = segments(text)
-        hit = keep(found)
-        if hit.any():
-            one = pd.DataFrame({n: tx.signed(v[hit]) if v.dtype == np.uint64 else v[hit] for n, v in found.items()})
-            one["id"], one["version"] = id, version
-            one["text"] = [text[a : b + LENGTH] for a, b in zip(one["first"], one["last"], strict=True)]
-            out.append(one)
-        if out and (k % 500 == 499 or len(text) > 1 << 20):
-            yield pd.concat(out)
-            out = []
-    if out:
-        yield pd.concat(out)
+        hit = np.flatnonzero(keep(found, id))
+        if hit.size:
+            out.append([np.full(hit.size, id), np.full(hit.size, version), *(tx.signed(found[c][hit]) for c in columns[2:])])
+            if texts:
+                parts += [text[a : b + LENGTH] for a, b in zip(found["first"][hit].tolist(), found["last"][hit].tolist(), strict=True)]
+            size += hit.size
+        if size > 50_000:
+            yield pd.DataFrame(dict(zip(columns, map(np.concatenate, zip(*out, strict=True)), strict=True)) | ({"text": parts} if texts else {}))
+            out, parts, size = [], [], 0
+    if size:
+        yield pd.DataFrame(dict(zip(columns, map(np.concatenate, zip(*out, strict=True)), strict=True)) | ({"text": parts} if texts else {}))
 
 
 def remove_repeats(documents: DataFrame) -> DataFrame:
