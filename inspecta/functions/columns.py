@@ -45,11 +45,22 @@ def parse_timestamp(c: str | Column, formats: Sequence[str] = K.DATE_FORMATS) ->
 def parse_decimal(c: str | Column) -> Column:
     """Decimal number from text with edge white space; other text gives null.
 
-    NaN and infinity spellings are rejected as well, so a parsed value is
-    always a finite number or null.
+    Only decimal digits with a sign, a point and an exponent count, not the
+    type suffixes and hexadecimal forms that a cast accepts.
     """
-    d = strip_edges(c).try_cast("double")
-    return F.when(~F.isnan(d) & (F.abs(d) != F.lit(math.inf)), d)
+    text = strip_edges(c)
+    d = F.when(text.rlike(r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"), text.try_cast("double"))
+    return F.when(F.abs(d) != F.lit(math.inf), d)
+
+
+def whole_text(c: str | Column) -> Column:
+    """Text of an optional sign and digits as a long, with any number of leading zeros; else null.
+
+    Numbers beyond a long give null too.
+    """
+    text = strip_edges(c)
+    digits = F.regexp_replace(text, "^([+-]?)0+(?=[0-9])", "$1")
+    return F.when(text.rlike(r"^[+-]?[0-9]+$"), digits.try_cast("long"))
 
 
 def parse_whole_number(c: str | Column) -> Column:
@@ -66,11 +77,7 @@ def clean_zipcode(c: str | Column, null_tokens: Sequence[str] = K.ZIPCODE_NULL_T
 
 def is_valid_camis(c: str | Column, lo: int = K.CAMIS_MIN, hi: int = K.CAMIS_MAX) -> Column:
     """True when the text, edge white space removed, is a signed integer in range."""
-    t = strip_edges(c)
-    digits = t.rlike(r"^[+-]?[0-9]+$")
-    # Very long digit strings overflow a long; they are out of range anyway.
-    n = F.when(digits & (F.length(t) <= 18), t.try_cast("long"))
-    return F.coalesce(n.between(lo, hi), F.lit(False))
+    return F.coalesce(whole_text(c).between(lo, hi), F.lit(False))
 
 
 def failure_label(

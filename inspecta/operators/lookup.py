@@ -44,7 +44,7 @@ def id_lookups(cleaned: DataFrame, requests: DataFrame) -> DataFrame:
     asks = asks.select(
         "request_id",
         valid.alias("_valid"),
-        F.when(valid & (F.length("_t") <= 19), F.col("_t").try_cast("long")).alias("_id"),
+        C.whole_text("_t").alias("_id"),
     )
     cols = ["row_id", "dba", "inspection_date", "score", "grade"]
     latest = latest_rows(cleaned, cols).withColumnRenamed("camis", "_id")

@@ -125,9 +125,10 @@ def score_histogram(df: DataFrame, bins: int = 50) -> DataFrame:
     scores = df.filter(F.col("score").isNotNull()).select("score")
     bounds = scores.agg(F.min("score").alias("lo"), F.max("score").alias("hi"))
     width = (F.col("hi") - F.col("lo")) / bins
-    idx = F.when(F.col("hi") == F.col("lo"), F.lit(1)).otherwise(
-        F.least(F.floor((F.col("score") - F.col("lo")) / width).cast("int") + 1, F.lit(bins))
-    )
+    near = F.floor((F.col("score") - F.col("lo")) / width).cast("int") + 1
+    # The quotient may round to the wrong side of an edge; the bins' own edges decide.
+    near = near + F.when(F.col("score") >= F.col("lo") + near * width, 1).when(F.col("score") < F.col("lo") + (near - 1) * width, -1).otherwise(0)
+    idx = F.when(F.col("hi") == F.col("lo"), F.lit(1)).otherwise(F.least(near, F.lit(bins)))
     counts = scores.crossJoin(F.broadcast(bounds)).groupBy(idx.alias("bin")).agg(F.count(F.lit(1)).alias("rows"))
     grid = bounds.select("lo", "hi", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
     w = (F.col("hi") - F.col("lo")) / bins
@@ -177,8 +178,7 @@ def choice(c: Column) -> Column:
 
 def year_number(c: Column) -> Column:
     """A year choice read as a whole number; other text gives null."""
-    t = C.strip_edges(c)
-    return F.when(t.rlike(r"^[+-]?[0-9]{1,9}$"), t.try_cast("int"))
+    return C.whole_text(c).try_cast("int")
 
 
 def apply_filters(df: DataFrame, borough: str = ALL, cuisine: str = ALL, year: str = ALL) -> DataFrame:
@@ -259,12 +259,12 @@ def top_values(df: DataFrame, column: str, k: int) -> DataFrame:
     return _ranked(counts.orderBy(*order).limit(k), order)
 
 
-def approx_distinct_restaurants(df: DataFrame, rsd: float = 0.02) -> DataFrame:
+def approx_distinct_restaurants(df: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Rows and estimated distinct restaurants per borough and year (HyperLogLog++).
 
     The sketch is a few kilobytes per group whatever the number of restaurants;
-    with a relative standard deviation of 2% the 5% bound holds at about 2.5
-    standard deviations.
+    with a relative standard deviation of 1% an error of 5% is five standard
+    deviations, safe for every one of many groups.
     """
     return (
         df.filter(F.col("camis").isNotNull())

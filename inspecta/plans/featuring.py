@@ -26,7 +26,7 @@ def rates(spark: SparkSession, data_dir: str) -> tuple[DataFrame, bool]:
     def build() -> DataFrame:
         labelled = features.with_labels(stages.cleaned(spark, data_dir))
         keys = ["zipcode", "nta", "community_board", "cuisine_description"]
-        return encoding.key_rates(labelled, keys).coalesce(1)
+        return encoding.key_rates(labelled, keys)
 
     table = store.materialize(spark, "rates", key, build)
     return table, table.count() <= encoding.MAX_BROADCAST_KEYS

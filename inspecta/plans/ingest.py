@@ -156,13 +156,19 @@ CSV_TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """CSV with a header, no index column, values with separators, quotes or line breaks quoted."""
+    """CSV with a header, no index column, values with separators, quotes or line breaks quoted.
+
+    A text that looks like the null marker gets one more backslash, which `read_csv` removes.
+    """
+    texts = {c: F.regexp_replace(F.col(c), r"^(\\+N)$", r"\\$1") for c, kind in df.dtypes if kind == "string"}
     (
-        df.write.mode("overwrite")
+        df.withColumns(texts).write.mode("overwrite")
         .option("header", True)
         .option("escape", '"')
         .option("nullValue", CSV_NULL)
         .option("emptyValue", '""')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("timestampNTZFormat", CSV_TIMESTAMP)
         .csv(path)
     )
@@ -170,7 +176,7 @@ def write_csv(df: DataFrame, path: str) -> None:
 
 def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
     """Reads an export written by `write_csv` with a declared schema."""
-    return (
+    table = (
         spark.read.schema(schema)
         .option("header", True)
         .option("escape", '"')
@@ -181,6 +187,7 @@ def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
         .option("mode", "FAILFAST")
         .csv(path)
     )
+    return table.withColumns({c: F.regexp_replace(F.col(c), r"^\\(\\+N)$", "$1") for c, kind in table.dtypes if kind == "string"})
 
 
 def stage_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -282,10 +282,11 @@ FROM (SELECT critical_flag, count(*) AS rows FROM cleaned WHERE critical_flag IS
 
 SCORE_HISTOGRAM_SQL = f"""WITH {CLASSIFIED_CTE},
 b AS (SELECT min(score) AS lo, max(score) AS hi FROM cleaned WHERE score IS NOT NULL),
-h AS (SELECT CASE WHEN hi = lo THEN 1 ELSE least(CAST(floor((score - lo) / ((hi - lo) / 50)) AS INTEGER) + 1, 50) END AS bin,
-             count(*) AS rows
-      FROM cleaned, b WHERE score IS NOT NULL GROUP BY 1),
-g AS (SELECT CAST(range AS INTEGER) AS bin, lo, hi FROM b, range(1, 51) WHERE lo IS NOT NULL)
+g AS (SELECT CAST(range AS INTEGER) AS bin, lo, hi FROM b, range(1, 51) WHERE lo IS NOT NULL),
+h AS (SELECT bin, count(*) AS rows
+      FROM (SELECT max(CASE WHEN g.bin = 1 OR score >= g.lo + (g.bin - 1) * ((g.hi - g.lo) / 50) AND g.hi > g.lo THEN g.bin END) AS bin
+            FROM cleaned, g WHERE score IS NOT NULL GROUP BY row_id)
+      GROUP BY bin)
 SELECT g.bin, lo + (g.bin - 1) * ((hi - lo) / 50) AS lower, lo + g.bin * ((hi - lo) / 50) AS upper,
        CAST(coalesce(h.rows, 0) AS BIGINT) AS rows
 FROM g LEFT JOIN h ON g.bin = h.bin"""

@@ -70,13 +70,16 @@ def tuned(spark: SparkSession, data_dir: str, model: str, grid: dict | None = No
           version: str = "v1") -> tuple[DataFrame, PipelineModel]:
     """Tuning results and refitted best model of one classifier, computed once per input."""
     base = _tuning_path(spark, data_dir, model, grid, folds)
-    if not store.exists(spark, f"{base}/model/metadata/_SUCCESS"):
+    # The results are written last, so their marker stands for a complete model.
+    if not store.exists(spark, f"{base}/results/_SUCCESS"):
         train = _balanced_for_training(spark, data_dir)
         sc = scales(spark, data_dir) if model == "logistic_regression" else None
-        rows, best = models.tune(model, train, FEATURES, sc, grid, folds)
-        spark.createDataFrame(rows, RESULT_SCHEMA).write.mode("overwrite").parquet(f"{base}/results")
+        # Boosted trees weight positive rows by the ratio before balancing.
+        ratio = evaluation.class_weights(spark, data_dir).first()["neg_pos_ratio"] if model == "boosted_trees" else None
+        rows, best = models.tune(model, train, FEATURES, sc, grid, folds, positive=ratio)
         best.write().overwrite().save(f"{model_dir(spark)}/{models.saved_name(model, version)}")
         best.write().overwrite().save(f"{base}/model")
+        spark.createDataFrame(rows, RESULT_SCHEMA).write.mode("overwrite").parquet(f"{base}/results")
     return spark.read.parquet(f"{base}/results"), PipelineModel.load(f"{base}/model")
 
 
