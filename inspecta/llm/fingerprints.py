@@ -1,8 +1,9 @@
 """Document fingerprints by one-permutation MinHash.
 
 All distinct shingles are hashed once; the upper bits choose a bin, and each bin keeps
-its smallest hash. Empty bins copy from the first filled one in a random order that is fixed for each bin
-(optimal densification). Only the lowest bits of each bin are stored; they also agree by chance, which the likeness of two fingerprints corrects for.
+its smallest hash. Empty bins copy from the first filled one in a random order that is
+fixed for each bin (optimal densification). Only the lowest bits of each bin are stored;
+they also agree by chance, which the likeness of two fingerprints corrects for.
 """
 
 from __future__ import annotations
