@@ -13,6 +13,9 @@ anchors at equal places. Runs of neighbouring strings share an anchor and form a
    suffixes are sorted column by column around the anchor. In suffix order, equal strings
    stand together, and one has an earlier match if a smaller position precedes or follows
    it among them.
+
+An anchor with over `COMMON` different segments is too large for one task. Its strings are
+spread by their own hashes instead, and each is compared with the smallest position of its like.
 """
 
 from __future__ import annotations
@@ -38,6 +41,8 @@ PLACE = np.uint64((1 << 24) - 1)
 # Starts handled at once; a longer text is cut into overlapping parts.
 PART = 1 << 22
 NO_ID = -(1 << 63)
+# Different segments of one anchor that one task compares.
+COMMON = 50_000
 
 
 def _double(h: np.ndarray, size: int, factor: np.uint64) -> np.ndarray:
@@ -101,7 +106,25 @@ def earlier_matches(rows: np.ndarray, first: np.ndarray, last: np.ndarray) -> np
     return out
 
 
-def repeated_spans(documents: DataFrame) -> DataFrame:
+def common_spans(documents: DataFrame, anchors: DataFrame) -> DataFrame:
+    """Spans of all strings at `anchors` (`gram`) that occur earlier as well; no task holds all strings of an anchor."""
+    wanted = key_filter(anchors.select(F.col("gram").alias("key")), FILTER_BITS)
+
+    def strings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for rows in _places(batch, lambda s, _: may_hold(wanted.value, s["gram"]), texts=True):
+                hashes = [_hashes(np.frombuffer(t, np.uint8))[1] for t in rows["text"]]
+                sizes = [h.size for h in hashes]
+                start = np.concatenate([np.arange(a, a + n) for a, n in zip(rows["first"], sizes, strict=True)])
+                yield pd.DataFrame({"string": tx.signed(np.concatenate(hashes)), "id": np.repeat(rows["id"], sizes), "version": np.repeat(rows["version"], sizes), "start": start})
+
+    found = documents.mapInPandas(strings, "string long, id long, version int, start long")
+    place = F.struct("id", "version", "start")
+    firsts = found.groupBy("string").agg(F.min(place).alias("earliest"), F.max(place).alias("latest")).where("earliest < latest").drop("latest")
+    return found.join(firsts, "string").where(place > F.col("earliest")).select("id", "version", "start", (F.col("start") + LENGTH).alias("end"))
+
+
+def repeated_spans(documents: DataFrame, common: int = COMMON) -> DataFrame:
     """Byte spans (`start`, `end`) to remove from each document (`id`, `version`, `text` as bytes); they may overlap."""
     work_dir(documents.sparkSession)
 
@@ -124,8 +147,11 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
     runs = found.groupBy("run").agg(F.min(place).alias("earliest"), F.count("*").alias("copies"), F.min("gram").alias("gram")).checkpoint()
     whole = found.drop("gram").join(runs.where("copies > 1").select("run", "earliest"), "run").where(place > F.col("earliest")).select("id", "version", F.col("first").alias("start"), (F.col("last") + LENGTH).alias("end"))
 
-    several = runs.groupBy("gram").count().where("count > 1").select("gram")
-    compared = runs.join(several, "gram").select("gram", "run", "earliest.*")
+    several = runs.groupBy("gram").count().where("count > 1")
+    large = several.where(F.col("count") > common).select("gram")
+    if not large.isEmpty():
+        whole = whole.unionByName(common_spans(documents, large))
+    compared = runs.join(several.where(F.col("count") <= common).select("gram"), "gram").select("gram", "run", "earliest.*")
     at_first = F.col("run").bitwiseXOR(F.col("id")).bitwiseXOR(F.shiftleft("first", 13))
     wanted = key_filter(compared.select(at_first.alias("key")), FILTER_BITS)
 
@@ -194,7 +220,7 @@ def _places(batch: pd.DataFrame, keep, texts: bool) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(dict(zip(columns, map(np.concatenate, zip(*out, strict=True)), strict=True)) | ({"text": parts} if texts else {}))
 
 
-def remove_repeats(documents: DataFrame) -> DataFrame:
+def remove_repeats(documents: DataFrame, common: int = COMMON) -> DataFrame:
     """The bytes left of every document: `doc_id`, `kept`, `n_bytes`, `n_removed`, `n_spans`.
 
     `doc_id` is a whole number and gives the order, null first; rows with equal ids are
@@ -204,7 +230,7 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     """
     id = F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID))
     rows = documents.select("doc_id", id.alias("id"), F.hash("text").alias("version"), F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text"))
-    spans = repeated_spans(rows.select("id", "version", "text")).groupBy("id", "version").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
+    spans = repeated_spans(rows.select("id", "version", "text"), common).groupBy("id", "version").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
 
     @F.pandas_udf("kept binary, n_removed long, n_spans long")
     def cut(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:

@@ -18,8 +18,8 @@ def plain(rows, length=100):
     return kept
 
 
-def check(spark, rows):
-    got = sd.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+def check(spark, rows, **options):
+    got = sd.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string"), **options).collect()
     assert {r.doc_id: (bytes(r.kept), r.n_removed, r.n_spans) for r in got} == plain(rows)
 
 
@@ -38,6 +38,15 @@ def test_equals_the_rule(spark):
     check(spark, rows)
 
 
+def test_anchor_with_very_many_surroundings(spark):
+    rng = random.Random(3)
+    noise = lambda n: "".join(rng.choice("abcdefgh") for _ in range(n))
+    shared = noise(130)
+    rows = [(i, noise(200) + shared[rng.randrange(20) :] + noise(200)) for i in range(60)]
+    check(spark, rows, common=5)
+    check(spark, rows)
+
+
 def test_runs_of_one_byte_periods_and_odd_rows(spark):
     check(spark, [(1, "a" * 500), (2, "a" * 99), (3, "b" + "a" * 100), (4, "abc" * 200), (5, None), (6, ""), (7, "xyz " * 3000 + "a" * 120)])
 
