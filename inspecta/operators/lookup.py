@@ -108,13 +108,15 @@ def name_searches(cleaned: DataFrame, requests: DataFrame, first_k: int = 10) ->
         .filter(F.col("term").isNotNull() & (F.length("term") > 0))
     )
     pairs = name_matches(cleaned, asks)
-    rows = cleaned.filter(F.col("camis").isNotNull()).select(
-        F.col("dba").alias("name"), "camis", "row_id", "inspection_date", "dba", "boro", "cuisine_description"
+    # One row per name and restaurant meets the terms, however many inspections it has.
+    order = F.struct(*[F.col(c) for c in ORDER])
+    rows = cleaned.filter(F.col("camis").isNotNull()).groupBy(F.col("dba").alias("name"), "camis").agg(
+        F.min(order).alias("_o"), F.min_by(F.struct("row_id", "dba", "boro", "cuisine_description"), order).alias("_f")
     )
     hits = pairs.join(rows, "name")
     first = (
         hits.groupBy("term", "camis")
-        .agg(F.min_by(F.struct("row_id", "dba", "boro", "cuisine_description"), F.struct(*[F.col(c) for c in ORDER])).alias("_f"))
+        .agg(F.min_by("_f", "_o").alias("_f"))
     )
     # The count is an aggregate; the ten smallest ids come from a rank filter,
     # which Spark turns into a per-partition top-k before the shuffle.

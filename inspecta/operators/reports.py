@@ -216,10 +216,11 @@ def faceted_answers(df: DataFrame, requests: DataFrame, label: str = "inspection
     plus a join of two small tables, however many requests there are.
     """
     cube = (
-        df.select("boro", "cuisine_description", F.year("inspection_date").alias("year"), F.col(label).alias("_y"))
+        df.groupBy("boro", "cuisine_description", F.year("inspection_date").alias("year"))
+        .agg(F.count(F.lit(1)).alias("_n"), F.sum(label).alias("_y"))
         .cube("boro", "cuisine_description", "year")
         .agg(
-            F.count(F.lit(1)).alias("rows"),
+            F.sum("_n").alias("rows"),
             F.sum("_y").alias("_fails"),
             F.grouping("boro").alias("gb"),
             F.grouping("cuisine_description").alias("gc"),
