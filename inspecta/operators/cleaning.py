@@ -149,10 +149,6 @@ def rejects(raw: DataFrame, classified: DataFrame) -> DataFrame:
     return filtered.unionByName(repeats)
 
 
-def repeated_rows(raw: DataFrame) -> DataFrame:
+def repeated_rows(classified: DataFrame) -> DataFrame:
     """Groups of two or more identical raw rows: first row id, size and raw id."""
-    return (
-        repeat_groups(raw)
-        .filter(F.col("copies") >= 2)
-        .select(F.col("row_id").alias("kept_row_id"), "copies", F.col("camis").alias("first_camis"))
-    )
+    return classified.filter(F.col("copies") >= 2).select(F.col("row_id").alias("kept_row_id"), "copies", F.col("raw_camis").alias("first_camis"))

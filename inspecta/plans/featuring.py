@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from inspecta.functions import columns as C
 from inspecta.functions import constants as K
-from inspecta.operators import encoding, features
+from inspecta.operators import encoding, features, sampling
 from inspecta.plans import stages, store
-from inspecta.plans.ingest import CLASSIFIED_CTE
+from inspecta.plans.ingest import CLASSIFIED_CTE, read_csv, write_csv
 
 
 def rates(spark: SparkSession, data_dir: str) -> tuple[DataFrame, bool]:
@@ -56,6 +56,15 @@ def failure_label(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.with_labels(stages.cleaned(spark, data_dir)).select("row_id", *features.LABEL_COLUMNS)
 
 
+def development_sample(spark: SparkSession, data_dir: str, size: int = 5000, seed: int = 42) -> DataFrame:
+    """A sample of labelled cleaned rows for quick tests, with the table's mix of boroughs and outcomes, written as CSV."""
+    labelled = stages.cleaned(spark, data_dir).withColumn("inspection_failed", C.failure_label())
+    path = store.table_path(spark, "development_sample", store.fingerprint(spark, [stages.export_path(data_dir)], size, seed))
+    if not store.exists(spark, f"{path}/_SUCCESS"):
+        write_csv(sampling.stratified_sample(labelled, ["boro", "inspection_failed"], size, seed=seed), path)
+    return read_csv(spark, path, labelled.schema)
+
+
 def score_only_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exploratory label: failed when the score is 14 or more."""
     return stages.cleaned(spark, data_dir).select("row_id", C.score_only_label().alias("failed"))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from inspecta.functions import constants as K
 from inspecta.operators import cleaning, quality
 from inspecta.plans import stages, store
+from inspecta.sources.export import read_export
 
 log = logging.getLogger(__name__)
 
@@ -126,6 +127,12 @@ def export_clean_load(spark: SparkSession, data_dir: str, as_of: str = K.DEFAULT
     return table
 
 
+def csv_export_load(spark: SparkSession, path: str, as_of: str = K.DEFAULT_AS_OF) -> DataFrame:
+    """Loads the export from a CSV file or folder at `path`, cleans and types it, and writes the cleaned table."""
+    key = store.fingerprint(spark, [path], as_of)
+    return store.materialize(spark, "cleaned_from_csv", key, lambda: cleaning.clean(read_export(spark, path, "csv"), as_of))
+
+
 def cleaning_loss(spark: SparkSession, data_dir: str, as_of: str = K.DEFAULT_AS_OF) -> DataFrame:
     """Rows each cleaning rule removed, with the input and output counts."""
     return cleaning.loss_report(stages.classified(spark, data_dir, as_of))
@@ -147,7 +154,7 @@ def clean_rejects(spark: SparkSession, data_dir: str, as_of: str = K.DEFAULT_AS_
 
 def dedup_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of exactly repeated raw rows: first row id, copies and raw restaurant id."""
-    return cleaning.repeated_rows(stages.raw_export(spark, data_dir))
+    return cleaning.repeated_rows(stages.classified(spark, data_dir))
 
 
 # Null marker of the CSV export, so empty strings and nulls stay apart.

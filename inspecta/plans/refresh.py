@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from inspecta.functions import constants as K
 from inspecta.operators import feed
 from inspecta.plans import stages, store
 from inspecta.plans.ingest import CLASSIFIED_CTE, _date, _decimal, _strip, _text
+from inspecta.sources.export import read_pages
 
 # Visits at most this many are broadcast to the anti join of the upsert.
 MAX_BROADCAST_VISITS = 2_000_000
@@ -19,6 +21,13 @@ def api_feed_load(spark: SparkSession, data_dir: str, as_of: str = K.DEFAULT_AS_
     return store.materialize(spark, "feed_current", key, lambda: feed.current_records(stages.feed(spark, data_dir), as_of))
 
 
+def api_page_load(spark: SparkSession, path: str) -> DataFrame:
+    """Reads all landed pages under `path` and writes the raw feed table, one row per delivered record."""
+    place = F.col("location.coordinates")
+    flat = [F.col("location.type").alias("location_type"), F.get(place, F.lit(0)).alias("location_longitude"), F.get(place, F.lit(1)).alias("location_latitude")]
+    return store.materialize(spark, "feed_raw", store.fingerprint(spark, [path]), lambda: read_pages(spark, path).select("*", *flat).drop("location"))
+
+
 def merge_into(spark: SparkSession, base: DataFrame, delta: DataFrame) -> DataFrame:
     """Upserts feed rows into a merged-layout table by visit, broadcasting small deltas."""
     small = delta.select("camis", "inspection_date").distinct().count() <= MAX_BROADCAST_VISITS

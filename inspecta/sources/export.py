@@ -1,4 +1,4 @@
-"""Readers of the raw inspection export, the API feed and the dashboard request log."""
+"""Readers of the raw inspection export, the API feed, its pages and the dashboard request log."""
 
 from __future__ import annotations
 
@@ -16,6 +16,12 @@ EXPORT_COLUMNS = (
     "community_board", "council_district", "census_tract", "bin", "bbl", "nta", "location",
 )
 
+# Fields of a CSV export that mean "missing", as they stand.
+MISSING_TOKENS = (
+    "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
+    "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
+)
+
 
 def normalize_header(name: str) -> str:
     """Lower case, spaces replaced by underscores."""
@@ -26,13 +32,14 @@ def normalize_columns(df: DataFrame) -> DataFrame:
     return df.toDF(*[normalize_header(c) for c in df.columns])
 
 
-def read_export(spark: SparkSession, path: str, fmt: str | None = None, multiline: bool = False) -> DataFrame:
+def read_export(spark: SparkSession, path: str, fmt: str | None = None, multiline: bool = True) -> DataFrame:
     """The raw export with every data column as text and a unique `row_id`.
 
     Parquet and CSV are accepted. A CSV without a `row_id` column gets one from
     `monotonically_increasing_id`, which is unique and stable for a given file
-    layout. `multiline=True` reads quoted line breaks at the cost of splitting
-    each file into one task only.
+    layout. In a CSV, `MISSING_TOKENS` are null and all other text is kept as it is.
+    Quoted fields may hold line breaks, so each file is read by one task;
+    `multiline=False` splits large files that have none.
     """
     fmt = fmt or ("csv" if path.rstrip("/").lower().endswith(".csv") else "parquet")
     if fmt == "csv":
@@ -40,9 +47,13 @@ def read_export(spark: SparkSession, path: str, fmt: str | None = None, multilin
             spark.read.option("header", True)
             .option("inferSchema", False)
             .option("escape", '"')
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
             .option("multiLine", multiline)
+            .option("lineSep", "\n")
             .csv(path)
         )
+        df = df.select(*[F.when(~F.col(f"`{c}`").isin(*MISSING_TOKENS), F.col(f"`{c}`")).alias(c) for c in df.columns])
     else:
         df = spark.read.parquet(path)
     df = normalize_columns(df)
@@ -87,3 +98,11 @@ FEED_SCHEMA = T.StructType(
 def read_feed(spark: SparkSession, path: str) -> DataFrame:
     """The API feed with its declared schema."""
     return spark.read.schema(FEED_SCHEMA).parquet(path)
+
+
+def read_pages(spark: SparkSession, path: str) -> DataFrame:
+    """The API feed from its landed JSON pages: each file holds an array of records.
+
+    Absent fields are null. A page that can't be parsed fails the job, so that no record is lost.
+    """
+    return spark.read.schema(FEED_SCHEMA).options(multiLine=True, mode="FAILFAST", recursiveFileLookup=True).json(path)
