@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inspecta.llm import text as tx
+from inspecta.session import work_dir
 
 SEQUENCE = 1024
 END = 0
@@ -190,10 +191,12 @@ def pack(documents: DataFrame, tokenizer: str, sequence: int = SEQUENCE, end: in
 
     # Copies have one place; the id and a hash of the text spread them over partitions.
     order = ["place", "doc_id", "version"]
+    work_dir(documents.sparkSession)
     placed = documents.select(place(F.col("text").cast("binary")).alias("place"), "doc_id", F.xxhash64("text").alias("version"), "text")
     kind = documents.schema["doc_id"].dataType
     # As text, ids pass through pandas unchanged even beside nulls.
-    rows = placed.repartitionByRange(*order).sortWithinPartitions(*order).select(F.col("doc_id").cast("string").alias("doc_id"), "text")
+    # Range partitioning reads its input twice; the checkpoint keeps it from projecting every text again.
+    rows = placed.checkpoint().repartitionByRange(*order).sortWithinPartitions(*order).select(F.col("doc_id").cast("string").alias("doc_id"), "text")
     return rows.mapInPandas(pieces, PIECES).withColumn("doc_id", F.col("doc_id").cast(kind))
 
 
