@@ -1,16 +1,17 @@
 """Training jobs: balance, tune, refit, score, save and explain the failure classifiers.
 
 Tuning is expensive (the full grids are 8, 24 and 48 settings with 5, 3 and 3
-folds), so each model's tuning result and refitted model are stored once per
-input in the shared work folder; the scoring, importance and explanation jobs
-reuse them. Every fitted model is also saved under `{model}_{version}_{time}`
-in the model folder, from which the newest boosted model is loaded for batch
-scoring.
+folds), so every fit's score is stored in the shared work folder when it is known,
+and a stopped job goes on where it was. The refitted model is stored once per
+input; the scoring, importance and explanation jobs reuse it. Every fitted model is
+also saved under `{model}_{version}_{time}` in the input's model folder, from which
+the newest boosted model is loaded for batch scoring.
 """
 
 from __future__ import annotations
 
 import time
+from functools import reduce
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -19,13 +20,13 @@ from pyspark.sql import types as T
 
 from inspecta.operators import balance, explain, features, metrics, models
 from inspecta.plans import evaluation, stages, store
-from inspecta.session import work_dir
 
 FEATURES = features.MODEL_FEATURES
 
 
-def model_dir(spark: SparkSession) -> str:
-    return f"{work_dir(spark)}/inspecta/models"
+def model_dir(spark: SparkSession, data_dir: str) -> str:
+    """Folder of the models that were fitted on this input."""
+    return store.table_path(spark, "models", _key(spark, data_dir))
 
 
 def _key(spark: SparkSession, data_dir: str, *params) -> str:
@@ -66,19 +67,65 @@ def _tuning_path(spark: SparkSession, data_dir: str, model: str, grid: dict | No
     return store.table_path(spark, f"tuning-{model}", _key(spark, data_dir, model, repr(grid), folds))
 
 
+FIT_SCHEMA = "model string, setting string, fold int, roc_auc double, seconds double"
+
+
+def _weighted_training_rows(spark: SparkSession, data_dir: str, model: str) -> DataFrame:
+    # Boosted trees weight positive rows by the ratio before balancing.
+    ratio = evaluation.class_weights(spark, data_dir).first()["neg_pos_ratio"] if model == "boosted_trees" else None
+    return models.weights(_balanced_for_training(spark, data_dir), model, positive=ratio)
+
+
+def tuning_fits(spark: SparkSession, data_dir: str, model: str, grid: dict | None = None, folds: int | None = None,
+                budget_seconds: float | None = None) -> DataFrame:
+    """Score and duration of every fit of one classifier's grid, in runs of at most about `budget_seconds`.
+
+    Each fit is stored when it is ready; a run does only those that are missing.
+    """
+    path = f"{_tuning_path(spark, data_dir, model, grid, folds)}/fits"
+    k = folds or models.FOLDS[model]
+    wanted = len(models.settings(model, grid)) * k
+
+    def finished() -> set[tuple[str, int]]:
+        return {(r.setting, r.fold) for r in spark.read.schema(FIT_SCHEMA).parquet(path).collect()} if store.exists(spark, path) else set()
+
+    done = finished()
+    if len(done) < wanted:
+        sample = models.tuning_sample(_weighted_training_rows(spark, data_dir, model), k).persist()
+        sc = scales(spark, data_dir) if model == "logistic_regression" else None
+        while len(done) < wanted:
+            for rows in models.cross_validate(model, sample, FEATURES, sc, grid, done, budget_seconds):
+                spark.createDataFrame(rows, FIT_SCHEMA).coalesce(1).write.mode("append").parquet(path)
+            done = finished()
+        sample.unpersist()
+    return spark.read.schema(FIT_SCHEMA).parquet(path)
+
+
+def tuning_time_budget(spark: SparkSession, data_dir: str, budget_seconds: float | None = None,
+                       grids: dict | None = None, folds: dict | None = None) -> DataFrame:
+    """Every fit of the three grids with its score and duration; see `tuning_fits`."""
+    grids, folds = grids or {}, folds or {}
+    first, *rest = [tuning_fits(spark, data_dir, m, grids.get(m), folds.get(m), budget_seconds) for m in models.MODELS]
+    return reduce(DataFrame.unionByName, rest, first)
+
+
 def tuned(spark: SparkSession, data_dir: str, model: str, grid: dict | None = None, folds: int | None = None,
           version: str = "v1") -> tuple[DataFrame, PipelineModel]:
     """Tuning results and refitted best model of one classifier, computed once per input."""
     base = _tuning_path(spark, data_dir, model, grid, folds)
     # The results are written last, so their marker stands for a complete model.
     if not store.exists(spark, f"{base}/results/_SUCCESS"):
-        train = _balanced_for_training(spark, data_dir)
+        rows = models.rank_settings(model, tuning_fits(spark, data_dir, model, grid, folds).collect(), grid)
+        setting = next(s for s, row in zip(models.settings(model, grid), rows, strict=True) if row[-1])
         sc = scales(spark, data_dir) if model == "logistic_regression" else None
-        # Boosted trees weight positive rows by the ratio before balancing.
-        ratio = evaluation.class_weights(spark, data_dir).first()["neg_pos_ratio"] if model == "boosted_trees" else None
-        rows, best = models.tune(model, train, FEATURES, sc, grid, folds, positive=ratio)
-        best.write().overwrite().save(f"{model_dir(spark)}/{models.saved_name(model, version)}")
+        best = models.refit(model, setting, _weighted_training_rows(spark, data_dir, model), FEATURES, sc)
         best.write().overwrite().save(f"{base}/model")
+        saved = f"{model_dir(spark, data_dir)}/{models.saved_name(model, version)}"
+        best.write().overwrite().save(saved)
+        # Written after the model, the importances mark it as complete.
+        for folder in (base, saved):
+            spark.createDataFrame(models.importances(best, FEATURES), "feature string, importance double").write.mode(
+                "overwrite").parquet(f"{folder}/importance")
         spark.createDataFrame(rows, RESULT_SCHEMA).write.mode("overwrite").parquet(f"{base}/results")
     return spark.read.parquet(f"{base}/results"), PipelineModel.load(f"{base}/model")
 
@@ -132,24 +179,25 @@ def model_training_run(spark: SparkSession, data_dir: str, grids: dict | None =
     ).join(auc, "model")
 
 
-def saved_models(spark: SparkSession) -> DataFrame:
-    """Saved models in the model folder: model, name, version and save time."""
+def saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Completely saved models of this input: model, name, version and save time."""
     jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(model_dir(spark))
+    folder = model_dir(spark, data_dir)
+    path = jvm.org.apache.hadoop.fs.Path(folder)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     names = [st.getPath().getName() for st in fs.listStatus(path)] if fs.exists(path) else []
     rows = []
     for n in names:
         for m in models.MODELS:
-            if n.startswith(m + "_"):
+            if n.startswith(m + "_") and store.exists(spark, f"{folder}/{n}/importance/_SUCCESS"):
                 version, day, clock = n[len(m) + 1:].rsplit("_", 2)
-                rows.append((m, n, version, f"{day}_{clock}", f"{model_dir(spark)}/{n}"))
+                rows.append((m, n, version, f"{day}_{clock}", f"{folder}/{n}"))
     return spark.createDataFrame(rows, "model string, name string, version string, saved_at string, path string")
 
 
-def load_model(spark: SparkSession, name: str | None = None, model: str = "boosted_trees") -> PipelineModel | None:
+def load_model(spark: SparkSession, data_dir: str, name: str | None = None, model: str = "boosted_trees") -> PipelineModel | None:
     """Loads a saved model by name, or the newest saved model of a kind; None when there is none."""
-    saved = saved_models(spark)
+    saved = saved_models(spark, data_dir)
     if name:
         hits = saved.filter(F.col("name") == name).collect()
     else:
@@ -162,7 +210,7 @@ def model_save_load(spark: SparkSession, data_dir: str, grids: dict | None = Non
     grids, folds = grids or {}, folds or {}
     for m in models.MODELS:
         tuned(spark, data_dir, m, grids.get(m), folds.get(m))
-    saved = saved_models(spark)
+    saved = saved_models(spark, data_dir)
     newest = saved.filter(F.col("model") == "boosted_trees").agg(F.max("saved_at").alias("_n"))
     newest_boosted = (F.col("saved_at") == F.col("_n")) & (F.col("model") == "boosted_trees")
     return saved.crossJoin(F.broadcast(newest)).select(
@@ -173,7 +221,7 @@ def model_save_load(spark: SparkSession, data_dir: str, grids: dict | None = Non
 def model_batch_scoring(spark: SparkSession, data_dir: str, grid: dict | None = None, folds: int | None = None) -> DataFrame:
     """Scores the test rows with the newest saved boosted-tree model and writes the scores."""
     tuned(spark, data_dir, "boosted_trees", grid, folds)
-    model = load_model(spark, model="boosted_trees")
+    model = load_model(spark, data_dir, model="boosted_trees")
     key = _key(spark, data_dir, "batch_scores", repr(grid), folds, time.time_ns())
     path = store.table_path(spark, "scores", key)
     models.score(model, test_rows(spark, data_dir)).write.mode("overwrite").parquet(path)
@@ -185,8 +233,9 @@ def feature_importance(spark: SparkSession, data_dir: str, model: str = "boosted
     """The k most important features of a trained model, rank 1 first."""
     if model not in models.MODELS:
         raise ValueError(f"model {model} was not trained")
-    _, best = tuned(spark, data_dir, model, grid, folds)
-    pairs = sorted(models.importances(best, FEATURES), key=lambda p: (-p[1], p[0]))[:k]
+    tuned(spark, data_dir, model, grid, folds)
+    stored = spark.read.parquet(f"{_tuning_path(spark, data_dir, model, grid, folds)}/importance").collect()
+    pairs = sorted(stored, key=lambda p: (-p[1], p[0]))[:k]
     rows = [(model, i + 1, f, float(v)) for i, (f, v) in enumerate(pairs)]
     return spark.createDataFrame(rows, "model string, rank int, feature string, importance double")
 

@@ -43,7 +43,7 @@ def test_csv_keeps_spaces_and_marker_like_text(spark, tmp_path):
 
 def test_folds_hold_equal_shares_of_each_label(spark):
     rows = spark.range(1003).select(F.col("id").alias("row_key"), (F.col("id") % 7 == 0).cast("int").alias("inspection_failed"))
-    for counts in models.with_folds(rows, 5).groupBy("inspection_failed").pivot("fold").count().collect():
+    for counts in models.tuning_sample(rows, 5).groupBy("inspection_failed").pivot("fold").count().collect():
         assert max(counts[1:]) - min(counts[1:]) <= 1
 
 

@@ -159,3 +159,39 @@ def test_batched_tree_shap_equals_per_row_walk():
         for r in range(30):
             explain.tree_shap(t, x[r], rows[r])
         assert np.allclose(batch, rows, atol=1e-12)
+
+
+def test_stopped_tuning_goes_on_without_repeating_fits(spark, d, monkeypatch):
+    grid = {"C": [0.1, 1], "penalty": ["l1", "l2"]}
+    fits = []
+    whole = training.models.cross_validate
+
+    def stopped(*args):
+        for i, rows in enumerate(whole(*args)):
+            yield rows
+            if i == 2:
+                raise KeyboardInterrupt
+
+    monkeypatch.setattr(training.models, "cross_validate", stopped)
+    with pytest.raises(KeyboardInterrupt):
+        training.tuning_fits(spark, d, "logistic_regression", grid, 2)
+
+    def counted(*args):
+        for rows in whole(*args):
+            fits.extend(rows)
+            yield rows
+
+    monkeypatch.setattr(training.models, "cross_validate", counted)
+    got = training.tuning_fits(spark, d, "logistic_regression", grid, 2, budget_seconds=0.5)
+    assert len(fits) == 5
+    assert got.select("setting", "fold").distinct().count() == got.count() == 8
+
+
+def test_full_grids_have_8_24_and_48_settings():
+    assert [len(training.models.settings(m)) for m in training.models.MODELS] == [8, 24, 48]
+
+
+def test_half_saved_models_are_not_listed(spark, d):
+    folder = training.model_dir(spark, d)
+    spark.range(1).write.parquet(f"{folder}/boosted_trees_v1_99990101_000000/metadata")
+    assert all(r.saved_at < "9999" for r in training.saved_models(spark, d).collect())
