@@ -6,11 +6,17 @@ entity is estimated from the whole corpus: the pointwise mutual information of t
 as a share of the entity's own information content. A share of 1 means that the term
 occurs only near the entity. Terms above a threshold are generalised, and those above a
 higher one removed, wherever they occur.
+
+Any rare word beside an entity would seem to reveal it, so a term must also meet the
+entity more often than chance explains: given one mention with the term beside it, a
+binomial test asks how surprising the other mentions are, copies of a text included. One
+meeting proves nothing; a rare term may need only two.
 """
 
 from __future__ import annotations
 
 import hashlib
+import math
 import re
 from collections.abc import Iterator
 
@@ -26,8 +32,8 @@ from inspecta.session import work_dir
 KINDS = ("email", "ip", "card", "phone")
 LABELS = {"email": "[EMAIL]", "ip": "[IP]", "card": "[CARD]", "phone": "[PHONE]", "generalise": "[TERM]", "remove": ""}
 WINDOW_WORDS = 8
-# Different surroundings in which a term must stand near an entity; copies of a passage count once.
-SUPPORT = 5
+# Pairs of a term and an entity that may pass by chance in a whole corpus.
+BY_CHANCE = 1.0
 GENERALISE = 0.8
 REMOVE = 0.95
 
@@ -97,12 +103,12 @@ def _covered(starts: np.ndarray, ends: np.ndarray, spans: list[tuple[int, int, i
     return out
 
 
-def disclosing_terms(documents: DataFrame, support: int = SUPPORT, threshold: float = GENERALISE) -> DataFrame:
+def disclosing_terms(documents: DataFrame, by_chance: float = BY_CHANCE, threshold: float = GENERALISE) -> DataFrame:
     """Terms (`term`, a hash) that reveal some protected entity, with the greatest `disclosure` (0 to 1)."""
 
     def near(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            out = [[], [], []]
+            out = [[], [], [], []]
             for text in batch["text"]:
                 spans = personal_spans(text or "")
                 if not spans:
@@ -110,24 +116,31 @@ def disclosing_terms(documents: DataFrame, support: int = SUPPORT, threshold: fl
                 terms, starts, ends = _terms(text)
                 starts, ends = _code_points(text, starts), _code_points(text, ends)
                 free = ~_covered(starts, ends, spans)
+                windows = {}
                 for start, _, end in spans:
                     left, right = np.searchsorted(starts, start), np.searchsorted(starts, end)
                     around = np.r_[max(0, left - WINDOW_WORDS) : left, right : min(terms.size, right + WINDOW_WORDS)]
-                    around = terms[around[free[around]]]
-                    entity = np.frombuffer(hashlib.blake2b(text[start:end].lower().encode(), digest_size=8).digest(), np.uint64)
-                    context = np.bitwise_xor.reduce(tx.mix(around), initial=0)
-                    out[0].append(np.repeat(entity, around.size + 1))
+                    digest = hashlib.blake2b(text[start:end].lower().encode(), digest_size=8).digest()
+                    windows.setdefault(digest, []).append(around[free[around]])
+                for digest, places in windows.items():
+                    around, times = np.unique(terms[np.unique(np.concatenate(places))], return_counts=True)
+                    mentions = np.unique(np.concatenate([np.unique(terms[p]) for p in places]), return_counts=True)[1]
+                    out[0].append(np.repeat(np.frombuffer(digest, np.uint64), around.size + 1))
                     out[1].append(np.append(around, MENTION))
-                    out[2].append(np.append(np.full(around.size, context, np.uint64), MENTION))
+                    out[2].append(np.append(times, len(places)))
+                    # One word between two mentions is a single meeting.
+                    out[3].append(np.append(np.minimum(mentions, times), len(places)))
             if out[0]:
-                yield pd.DataFrame({k: tx.signed(np.concatenate(v)) for k, v in zip(("entity", "term", "context"), out, strict=True)})
+                yield pd.DataFrame({k: np.concatenate(v).view(np.int64) for k, v in zip(("entity", "term", "times", "near"), out, strict=True)})
 
     work_dir(documents.sparkSession)
     texts = documents.select("text")
-    seen = texts.mapInPandas(near, "entity long, term long, context long").groupBy("entity", "term", "context").count()
-    both = seen.groupBy("entity", "term").agg(F.sum("count").alias("both"), F.count("*").alias("contexts"))
-    both = both.where((F.col("contexts") >= support) | (F.col("term") == 0)).checkpoint()
-    pairs, entities = both.where("term != 0"), both.where("term = 0").select("entity", F.col("both").alias("mentions"))
+    seen = texts.mapInPandas(near, "entity long, term long, times long, near long")
+    both = seen.groupBy("entity", "term").agg(F.sum("times").alias("both"), F.sum("near").alias("near")).checkpoint()
+    # With a single mention, or a single one near the term, nothing is left to test.
+    entities = both.where("term = 0 and near > 1").select("entity", F.col("near").alias("mentions"))
+    tests = both.where("term != 0").join(entities, "entity").agg(F.count("*").alias("tests"))
+    pairs = both.where("term != 0 and near > 1")
     wanted = key_filter(pairs.select(F.col("term").alias("key")))
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -143,19 +156,24 @@ def disclosing_terms(documents: DataFrame, support: int = SUPPORT, threshold: fl
 
     counts = texts.mapInPandas(count, "term long, count long").groupBy("term").agg(F.sum("count").alias("count")).checkpoint()
     words = counts.where("term is null").select(F.col("count").alias("words"))
-    known = pairs.join(counts, "term").join(entities, "entity").crossJoin(F.broadcast(words))  # one row
+    known = pairs.join(counts, "term").join(entities, "entity").crossJoin(F.broadcast(words)).crossJoin(F.broadcast(tests))  # one row each
+    # Chernoff's bound on the chance that so many of the other mentions stand near the term's other occurrences.
+    others, hits = F.col("mentions") - 1, F.col("near") - 1
+    chance = F.least(F.lit(1.0), 2 * WINDOW_WORDS * (F.col("count") - 1) / F.col("words"))
+    misses = F.when(hits < others, (others - hits) * F.log(others * (1 - chance) / (others - hits))).otherwise(0.0)
+    surprising = (hits > others * chance) & (hits * F.log(others * chance / hits) + misses + F.log("tests") < math.log(by_chance))
     information = F.log(F.col("words") / F.col("mentions"))
     mutual = F.log(F.col("both") * F.col("words") / (F.col("mentions") * F.col("count")))
-    return known.groupBy("term").agg(F.max(F.least(F.lit(1.0), mutual / information)).alias("disclosure")).where(F.col("disclosure") >= threshold)
+    return known.where(surprising).groupBy("term").agg(F.max(F.least(F.lit(1.0), mutual / information)).alias("disclosure")).where(F.col("disclosure") >= threshold)
 
 
-def find_disclosures(documents: DataFrame, support: int = SUPPORT, threshold: float = GENERALISE) -> DataFrame:
+def find_disclosures(documents: DataFrame, by_chance: float = BY_CHANCE, threshold: float = GENERALISE) -> DataFrame:
     """One row per row of `documents`: `doc_id`, `version` (hash of the text) and two lists of spans.
 
     `personal` holds (kind, start, end), `terms` (start, end, disclosure) of terms outside of
     personal data that reveal an entity. Offsets are code points; null texts have none.
     """
-    disclosing = disclosing_terms(documents, support, threshold).checkpoint()
+    disclosing = disclosing_terms(documents, by_chance, threshold).checkpoint()
     wanted = key_filter(disclosing.select(F.col("term").alias("key")))
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -189,13 +207,13 @@ def find_disclosures(documents: DataFrame, support: int = SUPPORT, threshold: fl
     return found.join(terms, "row", "left").select(F.col("doc_id").cast(documents.schema["doc_id"].dataType).alias("doc_id"), "version", "personal", F.coalesce("terms", none).alias("terms"))
 
 
-def sanitise(documents: DataFrame, support: int = SUPPORT, threshold: float = GENERALISE, remove: float = REMOVE) -> DataFrame:
+def sanitise(documents: DataFrame, by_chance: float = BY_CHANCE, threshold: float = GENERALISE, remove: float = REMOVE) -> DataFrame:
     """`documents` with personal data replaced by its kind, revealing terms generalised or removed.
 
     Terms from `threshold` on become [TERM], from `remove` on they go. Null texts stay
     null; all other columns, and repeated rows, stay as they are.
     """
-    spans = find_disclosures(documents, support, threshold).dropDuplicates(["doc_id", "version"])
+    spans = find_disclosures(documents, by_chance, threshold).dropDuplicates(["doc_id", "version"])
 
     @F.pandas_udf("string")
     def rewrite(texts: pd.Series, personal: pd.Series, terms: pd.Series) -> pd.Series:

@@ -54,6 +54,21 @@ def test_revealing_terms_go_everywhere(spark):
     assert all(texts[i] == t for i, t, _ in corpus() if i and 100 <= i < 150)
 
 
+def test_few_mentions_and_copies_are_enough(spark):
+    rng = random.Random(5)
+    words = lambda n: " ".join(f"w{rng.randrange(400)}" for _ in range(n))
+    # Invented people: one in a footer copied word for word, one beside an address given three times.
+    footer = f"{words(9)} Quillon quill@mail.example {words(9)}"
+    rows = [f"{words(40)} {footer}" for _ in range(4)] + [f"{words(30)} Ysolde yso@mail.example {words(30)}" for _ in range(3)]
+    # A word met once beside an address, even between two mentions of it, proves nothing.
+    rows += [f"{words(30)} Hapax one@mail.example {words(30)}", f"{words(30)} two@mail.example Between two@mail.example {words(30)}"]
+    rows += [words(100) for _ in range(200)] + ["ask Quillon", "ask Ysolde", "ask Hapax", "ask Between"]
+    got = sanitise.sanitise(spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string"))
+    texts = {r.doc_id: r.text for r in got.collect()}
+    assert [texts[i].split()[1:] in ([], ["[TERM]"]) for i in range(len(rows) - 4, len(rows))] == [True, True, False, False]
+    assert all(texts[i] == rows[i] for i in range(9, 209))
+
+
 def test_report(spark, tmp_path):
     spark.createDataFrame(corpus()[:-1], "doc_id long, text string, personal string").write.parquet(f"{tmp_path}/documents.parquet")
     rows = {r.doc_id: r for r in sanitise.personal_data_report(spark, str(tmp_path)).collect()}
