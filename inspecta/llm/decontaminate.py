@@ -4,7 +4,9 @@ A short item and a long document have next to no Jaccard similarity, so items ar
 partitioned by size, and documents are read in overlapping windows of each size
 class. An item inside a document fills a large share of some window of its class,
 and their MinHash values then agree at one place at least. Candidates are verified by
-exact containment of the item's shingles in the window.
+exact containment of the item's shingles in the window. An item that repeats text is
+longer than its distinct shingles tell, while a part of it may hold them all; it is
+sought in windows of every class from the one to the other.
 """
 
 from __future__ import annotations
@@ -56,15 +58,18 @@ def window_minima(shingles: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarr
 
 
 def benchmark_items(benchmark: DataFrame, shingle: int = SHINGLE_WORDS) -> DataFrame:
-    """`item_id`, `size` (class), `shingles` (distinct hashes) and `keys`; items without words have no row."""
+    """`item_id`, `size` (class), `shingles` (distinct hashes) and `keys`; items without words have no row.
+
+    Items that repeat text have a row for each class from their distinct shingles to all of them.
+    """
 
     def items(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             out = []
             for item, text in zip(batch["item_id"], batch["text"], strict=True):
-                found = np.unique(tx.shingle_hashes(tx.word_hashes(text), shingle))
-                if found.size:
-                    size = size_class(found.size)
+                every = tx.shingle_hashes(tx.word_hashes(text), shingle)
+                found = np.unique(every)
+                for size in range(size_class(found.size), size_class(every.size) + 1) if found.size else ():
                     out.append((item, size, tx.signed(found).tolist(), tx.signed(signature_keys(_values(found).min(0), size)).tolist()))
             yield pd.DataFrame(out, columns=["item_id", "size", "shingles", "keys"])
 

@@ -36,6 +36,17 @@ def test_finds_planted_items_and_nothing_else(spark):
     assert found == want and len(want) >= 75
 
 
+def test_items_that_repeat_text(spark):
+    rng = random.Random(7)
+    words = lambda n: [f"w{rng.randrange(9000)}" for _ in range(n)]
+    # A made-up prompt that repeats its instruction before each of ten questions.
+    instruction = words(80)
+    item = [w for _ in range(10) for w in instruction + words(10)]
+    rows = [(i, " ".join(words(150 * i) + item + words(2000))) for i in range(12)] + [(99, " ".join(words(3000)))]
+    got = decontaminate.find_leaks(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame([(1, " ".join(item))], "item_id long, text string"))
+    assert sorted((r.doc_id, r.containment) for r in got.collect()) == [(i, 1.0) for i in range(12)]
+
+
 def test_odd_rows_and_clashing_columns(spark):
     item = "one two three four five six seven eight"
     rows = [(1, item, 1, None), (1, item, 1, None), (None, f"x {item}", 2, "a"), (2, None, 3, "b"), (3, "", 4, "c"), (1, "clean", 5, "d")]
