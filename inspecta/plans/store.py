@@ -2,7 +2,7 @@
 
 A stage table lives in the shared work folder under a name that carries a
 fingerprint of its inputs (path, size and modification time of every file) and
-of this library's code, so a changed input or a new version of the code gets a
+of the code that makes tables, so a changed input or a new version of that code gets a
 fresh table while repeated jobs read the stored one. Reading a written table
 also cuts the lineage of the plan that built it.
 """
@@ -18,16 +18,25 @@ from pyspark.sql import DataFrame, SparkSession
 from inspecta.session import work_dir
 
 
-def _code_digest() -> str:
+ROOT = Path(__file__).resolve().parents[1]
+# Code that decides what stored tables hold. Editing anything else keeps them.
+TABLE_CODE = (
+    "functions", "sources", "operators/cleaning.py", "operators/encoding.py", "operators/features.py", "operators/feed.py",
+    "operators/history.py", "operators/sampling.py", "plans/stages.py",
+)
+
+
+def code_digest(*parts: str) -> str:
+    """Digest of modules and packages of this library, named by their paths in it."""
     h = hashlib.sha1()
-    root = Path(__file__).resolve().parents[1]
-    for p in sorted(root.rglob("*.py")):
-        h.update(p.relative_to(root).as_posix().encode())
-        h.update(p.read_bytes())
+    for part in parts:
+        for p in [ROOT / part] if part.endswith(".py") else sorted((ROOT / part).rglob("*.py")):
+            h.update(p.relative_to(ROOT).as_posix().encode())
+            h.update(p.read_bytes())
     return h.hexdigest()[:12]
 
 
-CODE_DIGEST = _code_digest()
+CODE_DIGEST = code_digest(*TABLE_CODE)
 
 
 def _fs(spark: SparkSession, path: str):

@@ -22,6 +22,8 @@ from inspecta.operators import balance, explain, features, metrics, models
 from inspecta.plans import evaluation, stages, store
 
 FEATURES = features.MODEL_FEATURES
+# Models and fits depend on this code besides that of the tables.
+MODEL_CODE = store.code_digest("operators/balance.py", "operators/models.py")
 
 
 def model_dir(spark: SparkSession, data_dir: str) -> str:
@@ -30,7 +32,7 @@ def model_dir(spark: SparkSession, data_dir: str) -> str:
 
 
 def _key(spark: SparkSession, data_dir: str, *params) -> str:
-    return store.fingerprint(spark, [stages.export_path(data_dir)], *params)
+    return store.fingerprint(spark, [stages.export_path(data_dir)], MODEL_CODE, *params)
 
 
 def smote_balance(spark: SparkSession, data_dir: str, seed: int = models.SEED) -> DataFrame:

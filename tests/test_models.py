@@ -195,3 +195,16 @@ def test_half_saved_models_are_not_listed(spark, d):
     folder = training.model_dir(spark, d)
     spark.range(1).write.parquet(f"{folder}/boosted_trees_v1_99990101_000000/metadata")
     assert all(r.saved_at < "9999" for r in training.saved_models(spark, d).collect())
+
+
+def test_short_ensembles_score_as_if_fitted_alone(spark, d):
+    # Boosted trees of 3 rounds are the first 3 of 7; a forest of 7 trees begins with the one of 3.
+    for m, extra in (("random_forest", {"min_samples_leaf": [1], "min_samples_split": [2]}), ("boosted_trees", {"learning_rate": [0.1], "subsample": [0.8], "colsample": [0.8]})):
+        sample = training.models.tuning_sample(training._weighted_training_rows(spark, d, m), 2, rows=300).persist()
+        scores = []
+        for lengths in ([3, 7], [3]):
+            grid = {"n_estimators": lengths, "max_depth": [3], **extra}
+            fits = [row for rows in training.models.cross_validate(m, sample, training.FEATURES, None, grid) for row in rows]
+            assert len(fits) == 2 * len(lengths)
+            scores.append(sorted(row[:4] for row in fits if "n_estimators=3" in row[1]))
+        assert scores[0] == scores[1]
