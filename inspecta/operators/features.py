@@ -12,6 +12,7 @@ check a table against.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -154,7 +155,8 @@ def raw_gap(date: str = "inspection_date") -> Column:
     return F.when(F.col("day_pos") > 0, F.lit(0)).otherwise(F.timestamp_diff("DAY", F.col("prev_date"), d))
 
 
-def history_stage(cleaned: DataFrame, slice_width: int = history.DEFAULT_SLICE_WIDTH) -> DataFrame:
+def history_stage(cleaned: DataFrame, slice_width: int = history.DEFAULT_SLICE_WIDTH, order_key: str = "row_id",
+                  slices: Column | None = None) -> DataFrame:
     """Labels plus every feature that needs no table-wide value, from one prefix scan.
 
     History rates, score statistics and the day gap are still unfilled here:
@@ -162,7 +164,7 @@ def history_stage(cleaned: DataFrame, slice_width: int = history.DEFAULT_SLICE_W
     once and `finish` reads it twice instead of running the scan twice.
     """
     labelled = with_labels(cleaned)
-    scanned = history.history_scan(labelled, slice_width=slice_width)
+    scanned = history.history_scan(labelled, slice_width=slice_width, order_key=order_key, slices=slices)
     d = F.col("inspection_date")
     return scanned.select(
         *labelled.columns,
@@ -216,6 +218,13 @@ def finish(staged: DataFrame, rates: DataFrame, broadcast_rates: bool) -> DataFr
     )
 
 
+def model_matrix(table: DataFrame, test_year: int = K.TEST_YEAR, keys: Sequence[str] = ("row_id",)) -> DataFrame:
+    """Keys, `split`, label and the 45 model features of a featured table, without gaps or infinite values."""
+    split = F.when(F.year("inspection_date") < test_year, "train").otherwise("test")
+    numbers = [C.sanitize(c).alias(c) for c in MODEL_FEATURES]
+    return table.select(*keys, split.alias("split"), F.col("inspection_failed").cast("int").alias("inspection_failed"), *numbers)
+
+
 def feature_catalog(table: DataFrame) -> list[tuple[str, str, bool]]:
     """(group, feature, present in the table) for every catalogue feature."""
     have = set(table.columns)
@@ -238,7 +247,7 @@ def build(cleaned: DataFrame, rates: DataFrame, broadcast_rates: bool,
 
 _STAGED_ONLY = {"_gap"}
 _CLEANED_AND_LABELS = set(
-    ("row_id", "camis", "dba", "boro", "building", "street", "zipcode", "phone", "cuisine_description",
+    ("source", "record_id", "row_id", "camis", "dba", "boro", "building", "street", "zipcode", "phone", "cuisine_description",
      "inspection_date", "action", "violation_code", "violation_description", "critical_flag", "score", "grade",
      "grade_date", "record_date", "inspection_type", "latitude", "longitude", "community_board", "council_district",
      "census_tract", "bin", "bbl", "nta", "location") + LABEL_COLUMNS

@@ -51,19 +51,33 @@ def current_records(records: DataFrame, as_of: str = K.DEFAULT_AS_OF) -> DataFra
     return cleaned.filter(F.col("reason").isNull()).select(*FEED_COLUMNS)
 
 
-def upsert_visits(base: DataFrame, delta: DataFrame, broadcast_keys: bool = False) -> DataFrame:
-    """Replaces whole visits of `base` by the rows of `delta` for the same visit.
+def visit_key() -> Column:
+    """The restaurant of a merged row as text; a row without a restaurant id stands for itself."""
+    alone = F.concat_ws(" ", F.col("source"), F.col("row_id").cast("string"), F.col("record_id"))
+    return F.coalesce(F.col("camis").cast("string"), alone)
 
-    Both inputs have the merged layout (`source`, `row_id`, `record_id` and the
-    cleaned columns). A visit is `(camis, inspection_date)`; every base row of
-    a visit present in the delta is dropped and the delta rows are added, so
-    applying the same delta twice gives the same table.
+
+def changed_visits(base: DataFrame, delta: DataFrame) -> DataFrame:
+    """Visits (`restaurant`, `inspection_date`) of `delta` whose rows in `base` aren't the same already."""
+    def contents(rows: DataFrame, name: str) -> DataFrame:
+        # Sums don't depend on the order of rows; decimals don't overflow.
+        state = F.struct(F.count(F.lit(1)), F.sum(F.xxhash64(*MERGED_COLUMNS).cast("decimal(38,0)")))
+        return rows.groupBy(visit_key().alias("restaurant"), "inspection_date").agg(state.alias(name))
+
+    old, new = contents(base, "old"), contents(delta, "new")
+    return new.join(old, ["restaurant", "inspection_date"], "left").filter(~F.col("new").eqNullSafe(F.col("old"))).select("restaurant", "inspection_date")
+
+
+def upsert_visits(base: DataFrame, delta: DataFrame, visits: DataFrame) -> DataFrame:
+    """Replaces the given visits of `base` by their rows in `delta`.
+
+    Both inputs have the merged layout (`source`, `row_id`, `record_id` and the cleaned
+    columns); `visits` has `restaurant` and `inspection_date`.
     """
-    visits = delta.select("camis", "inspection_date").filter(F.col("camis").isNotNull()).distinct()
-    if broadcast_keys:
-        visits = F.broadcast(visits)
-    kept = base.join(visits, ["camis", "inspection_date"], "left_anti")
-    return kept.unionByName(delta)
+    keys = ["restaurant", "inspection_date"]
+    kept = base.withColumn("restaurant", visit_key()).join(visits, keys, "left_anti")
+    added = delta.withColumn("restaurant", visit_key()).join(visits, keys, "left_semi")
+    return kept.select(*MERGED_COLUMNS).unionByName(added.select(*MERGED_COLUMNS))
 
 
 MERGED_COLUMNS = ("source", "row_id", "record_id") + tuple(c for c in cleaning.CLEAN_COLUMNS if c != "row_id")

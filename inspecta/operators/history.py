@@ -125,6 +125,7 @@ def history_scan(
     score: str = "score",
     critical: str = "is_critical",
     slice_width: int = DEFAULT_SLICE_WIDTH,
+    slices: Column | None = None,
 ) -> DataFrame:
     """Adds the raw history summary of each row (`h_*`), per-visit totals (`v_*`) and day facts.
 
@@ -135,6 +136,8 @@ def history_scan(
     same day) and `year_pos` (earlier rows of the same calendar year).
 
     A row with a null restaurant id is its own restaurant: it has no history.
+    `order_key` is a number, or any other column that can be sorted if `slices` gives
+    each row a slice in the same order.
     """
     code = F.col("violation_code") if "violation_code" in df.columns else F.lit(None).cast("string")
     from inspecta.functions import constants as K
@@ -145,8 +148,9 @@ def history_scan(
     crit = F.col(critical) if critical in df.columns else C.critical_flag()
     sc = F.col(score) if score in df.columns else F.lit(None).cast("double")
 
-    base = df.withColumn("_ek", F.coalesce(F.col(entity).cast("long"), -1 - F.col(order_key)))
-    base = base.withColumn("_d", F.col(date)).withColumn("_sl", F.floor(F.col(order_key) / slice_width).cast("long"))
+    alone = -1 - (F.col(order_key) if slices is None else F.abs(F.xxhash64(order_key)))
+    base = df.withColumn("_ek", F.coalesce(F.col(entity).cast("long"), alone))
+    base = base.withColumn("_d", F.col(date)).withColumn("_sl", F.floor(F.col(order_key) / slice_width).cast("long") if slices is None else slices)
     own = _row_summary(F.col(label), sc.cast("double"), crit, pest, temp, high)
     rows = base.select("*", *_named(own, "o_"))
 

@@ -24,18 +24,7 @@ def model_features(spark: SparkSession, data_dir: str, test_year: int = K.TEST_Y
     training and test jobs read only their part.
     """
     key = store.fingerprint(spark, [stages.export_path(data_dir)], test_year)
-
-    def build() -> DataFrame:
-        f = featured(spark, data_dir)
-        split = F.when(F.year("inspection_date") < test_year, "train").otherwise("test")
-        return f.select(
-            "row_id",
-            split.alias("split"),
-            F.col("inspection_failed").cast("int").alias("inspection_failed"),
-            *[C.sanitize(c).alias(c) for c in features.MODEL_FEATURES],
-        )
-
-    return store.materialize(spark, "model_matrix", key, build, partition_by=["split"]).select(
+    return store.materialize(spark, "model_matrix", key, lambda: features.model_matrix(featured(spark, data_dir), test_year), partition_by=["split"]).select(
         "row_id", "split", "inspection_failed", *features.MODEL_FEATURES
     )
 
@@ -159,7 +148,7 @@ def model_comparison(spark, data_dir):
 
 # ---- Check SQL: each result stated in plain SQL over the raw tables --------
 
-_features_list = ", ".join(
+FEATURE_VALUES = ", ".join(
     f"CASE WHEN {c} IS NULL OR isnan(CAST({c} AS DOUBLE)) OR isinf(CAST({c} AS DOUBLE)) THEN 0.0 ELSE CAST({c} AS DOUBLE) END AS {c}"
     for c in features.MODEL_FEATURES
 )
@@ -167,7 +156,7 @@ _features_list = ", ".join(
 MODEL_MATRIX_CTE = f"""{FEATURES_CTE},
 mm AS (
   SELECT c.row_id, CASE WHEN year(c.inspection_date) < 2024 THEN 'train' ELSE 'test' END AS split,
-         CAST(f.inspection_failed AS INTEGER) AS inspection_failed, {_features_list}
+         CAST(f.inspection_failed AS INTEGER) AS inspection_failed, {FEATURE_VALUES}
   FROM cleaned c JOIN feat f USING (row_id)
 ),
 sc AS (

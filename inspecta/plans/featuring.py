@@ -114,18 +114,17 @@ def _codes(codes) -> str:
     return ", ".join(f"'{c}'" for c in codes)
 
 
-# Labelled cleaned rows.
-LABELLED_CTE = f"""{CLASSIFIED_CTE},
-lab AS (
+_LABELLED = """lab AS (
   SELECT *, CASE WHEN upper(critical_flag) = 'CRITICAL' THEN 1 ELSE 0 END AS is_critical,
          CASE WHEN coalesce(score >= 14, false) OR coalesce(upper(critical_flag) = 'CRITICAL', false)
                    OR coalesce(grade IN ('C', 'Z', 'P'), false) THEN 1 ELSE 0 END AS inspection_failed
   FROM cleaned
 )"""
 
-# Every feature of the featured table, with plain windows per restaurant.
-FEATURES_CTE = f"""{LABELLED_CTE},
-w0 AS (
+# Labelled cleaned rows.
+LABELLED_CTE = f"{CLASSIFIED_CTE},\n{_LABELLED}"
+
+_FEATURES = f"""w0 AS (
   SELECT *, row_number() OVER (PARTITION BY camis ORDER BY inspection_date, row_id) AS rn
   FROM lab
 ),
@@ -205,6 +204,14 @@ feat AS (
 )"""
 
 
+def features_cte(table: str) -> str:
+    """Every feature of the rows of `table` as `feat`, with plain windows per restaurant."""
+    return f"{_LABELLED.replace('FROM cleaned', f'FROM {table}')},\n{_FEATURES}"
+
+
+FEATURES_CTE = f"{CLASSIFIED_CTE},\n{features_cte('cleaned')}"
+
+
 def _select(cols) -> str:
     return f"WITH {FEATURES_CTE}\nSELECT row_id, {', '.join(cols)} FROM feat"
 
