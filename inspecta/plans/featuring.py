@@ -32,16 +32,19 @@ def rates(spark: SparkSession, data_dir: str) -> tuple[DataFrame, bool]:
     return table, table.count() <= encoding.MAX_BROADCAST_KEYS
 
 
+def staged_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned rows with label and history features, whose gaps aren't filled yet."""
+    key = store.fingerprint(spark, [stages.export_path(data_dir)])
+    return store.materialize(spark, "history", key, lambda: features.history_stage(stages.cleaned(spark, data_dir)))
+
+
 def featured(spark: SparkSession, data_dir: str) -> DataFrame:
     """The featured inspection table (cleaned columns plus every feature)."""
     key = store.fingerprint(spark, [stages.export_path(data_dir)])
 
     def build() -> DataFrame:
         table, small = rates(spark, data_dir)
-        staged = store.materialize(
-            spark, "history", key, lambda: features.history_stage(stages.cleaned(spark, data_dir))
-        )
-        return features.finish(staged, table, small)
+        return features.finish(staged_history(spark, data_dir), table, small)
 
     return store.materialize(spark, "featured", key, build)
 
