@@ -14,12 +14,12 @@ import time
 from functools import reduce
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from inspecta.operators import balance, explain, features, metrics, models
-from inspecta.plans import evaluation, stages, store
+from inspecta.plans import evaluation, reporting, stages, store
 
 FEATURES = features.MODEL_FEATURES
 # Models and fits depend on this code besides that of the tables.
@@ -271,8 +271,28 @@ def tree_shap(spark: SparkSession, data_dir: str, grids: dict | None = None, fol
     grids, folds = grids or {}, folds or {}
     out = None
     for m in ("random_forest", "boosted_trees"):
-        _, best = tuned(spark, data_dir, m, grids.get(m), folds.get(m))
+        tuned(spark, data_dir, m, grids.get(m), folds.get(m))
         path = f"{_tuning_path(spark, data_dir, m, grids.get(m), folds.get(m))}/model"
-        e = explain.explain(spark, best, path, test_rows(spark, data_dir), FEATURES)
+        e = explain.explain(spark, path, test_rows(spark, data_dir), FEATURES)
         out = e if out is None else out.unionByName(e)
     return out
+
+
+def lookup_explanation(spark: SparkSession, data_dir: str, grid: dict | None = None, folds: int | None = None) -> DataFrame:
+    """Why each restaurant that was looked up by id is predicted to fail or pass, by the boosted trees.
+
+    One row per feature of the restaurant's latest inspection row, whatever its year: the
+    feature's value and attribution, ranked from what raises the risk most, the mean margin
+    `base` and the predicted probability.
+    """
+    found = reporting.id_lookup(spark, data_dir).filter(F.col("status") == "found").select("row_id").distinct()
+    rows = evaluation.model_features(spark, data_dir).join(found, "row_id", "left_semi")
+    restaurants = stages.cleaned(spark, data_dir).select("row_id", "camis")
+    _, best = tuned(spark, data_dir, "boosted_trees", grid, folds)
+    scored = models.score(best, rows).select("row_id", "probability")
+    values = rows.select("row_id", F.inline(F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).alias("value")) for c in FEATURES])))
+    path = f"{_tuning_path(spark, data_dir, 'boosted_trees', grid, folds)}/model"
+    parts = explain.explain(spark, path, rows, FEATURES)
+    rank = F.row_number().over(Window.partitionBy("row_id").orderBy(F.desc("attribution"), "feature"))
+    joined = parts.join(values, ["row_id", "feature"]).join(scored, "row_id").join(restaurants, "row_id")
+    return joined.select("row_id", "camis", "feature", "value", "attribution", "base", "probability", rank.alias("rank"))

@@ -208,3 +208,24 @@ def test_short_ensembles_score_as_if_fitted_alone(spark, d):
             assert len(fits) == 2 * len(lengths)
             scores.append(sorted(row[:4] for row in fits if "n_estimators=3" in row[1]))
         assert scores[0] == scores[1]
+
+
+def test_trees_and_rows_dealt_to_many_tasks_add_up(spark, d, monkeypatch):
+    whole = {(r.model, r.row_id, r.feature): r for r in training.tree_shap(spark, d, GRIDS, FOLDS).collect()}
+    monkeypatch.setattr(explain, "TASK_NODES", 40)
+    monkeypatch.setattr(explain, "TASK_ROWS", 100)
+    parts = training.tree_shap(spark, d, GRIDS, FOLDS).collect()
+    assert len(parts) == len(whole)
+    for r in parts:
+        other = whole[r.model, r.row_id, r.feature]
+        assert r.attribution == pytest.approx(other.attribution, abs=1e-9) and r.base == pytest.approx(other.base)
+
+
+def test_looked_up_restaurants_are_explained(spark, d):
+    got = training.lookup_explanation(spark, d, GRIDS["boosted_trees"], FOLDS["boosted_trees"]).toPandas()
+    assert got.groupby("row_id").size().eq(45).all() and len(got)
+    margin = got.groupby("row_id").attribution.sum() + got.groupby("row_id").base.first()
+    chance = got.groupby("row_id").probability.first()
+    assert np.allclose(1 / (1 + np.exp(-2 * margin)), chance)
+    first = got[got["rank"] == 1].set_index("row_id").attribution
+    assert (got.groupby("row_id").attribution.max() == first).all()
