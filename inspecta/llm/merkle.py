@@ -41,15 +41,15 @@ def _parents(level: Column) -> Column:
     """The next level's string: one hash for every run of `FAN` digests, the last run may be shorter."""
     width = FAN * DIGEST
     starts = F.sequence(F.lit(1), F.length(level), F.lit(width))
-    return F.array_join(F.transform(starts, lambda i: F.sha2(F.substring(level, i, F.lit(width)), 256)), "")
+    return F.array_join(F.transform(starts, lambda i: F.sha2(F.substring(level, i, F.lit(width)), 256)), "").cast("binary")
 
 
 def _siblings(level: Column, place: Column) -> Column:
     """What stands left and right of the digest at `place` in its run."""
     run = place - place % FAN
     return F.struct(
-        F.substring(level, run * DIGEST + 1, (place - run) * DIGEST).alias("left"),
-        F.substring(level, (place + 1) * DIGEST + 1, (run + FAN - 1 - place) * DIGEST).alias("right"),
+        F.substring(level, run * DIGEST + 1, (place - run) * DIGEST).cast("string").alias("left"),
+        F.substring(level, (place + 1) * DIGEST + 1, (run + FAN - 1 - place) * DIGEST).cast("string").alias("right"),
     )
 
 
@@ -58,7 +58,8 @@ def _climb(nodes: DataFrame, most: int) -> DataFrame:
     size = SPANS[-1]
     node = F.struct("at", "digest", "row")
     blocks = nodes.groupBy("tree", "total", F.floor(F.col("at") / size).alias("block")).agg(F.sort_array(F.collect_list(node)).alias("nodes"))
-    leaves = F.array_join(F.col("nodes.digest"), "")
+    # As bytes, a string is cut at any place without reading what stands before it.
+    leaves = F.array_join(F.col("nodes.digest"), "").cast("binary")
     # A tree ends at the level that has one node.
     grown = F.aggregate(
         F.array(*map(F.lit, (1, *SPANS[:-1]))), F.array(leaves),
@@ -71,13 +72,14 @@ def _climb(nodes: DataFrame, most: int) -> DataFrame:
         path = F.transform(levels, lambda level, i: _siblings(level, F.floor(node["at"] % size / F.get(spans, i)).cast("int")))
         return F.struct(node["at"].alias("at"), node["digest"].alias("digest"), node["row"].alias("row"), path.alias("path"))
 
-    blocks = blocks.select("tree", "total", "block", F.element_at("levels", -1).alias("top"), F.transform("nodes", proved).alias("nodes"))
+    # inline_outer, since Spark would filter by size before inline and so compute all paths twice.
+    blocks = blocks.select("tree", "total", "block", F.element_at("levels", -1).cast("string").alias("top"), F.transform("nodes", proved).alias("nodes"))
     if most <= size:
-        return blocks.select("tree", F.col("top").alias("root"), F.inline("nodes"))
-    tops = blocks.select("tree", F.col("block").alias("at"), F.ceil(F.col("total") / size).alias("total"), F.col("top").alias("digest"), F.lit(None).cast("string").alias("row"))
+        return blocks.select("tree", F.col("top").alias("root"), F.inline_outer("nodes"))
+    tops = blocks.select("tree", F.col("block").alias("at"), F.ceil(F.col("total") / size).alias("total"), F.col("top").alias("digest"), F.lit(None).cast("string").alias("row")).checkpoint()
     above = _climb(tops, -(-most // size)).select(F.col("tree").alias("of"), F.col("at").alias("place"), F.col("path").alias("rest"), "root")
     joined = blocks.join(above, blocks["tree"].eqNullSafe(above["of"]) & (blocks["block"] == above["place"]))
-    return joined.select("tree", "root", "rest", F.inline("nodes")).withColumn("path", F.concat("path", "rest")).drop("rest")
+    return joined.select("tree", "root", "rest", F.inline_outer("nodes")).withColumn("path", F.concat("path", "rest")).drop("rest")
 
 
 def _trees(leaves: DataFrame, order: str) -> DataFrame:
