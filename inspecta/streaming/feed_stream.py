@@ -1,104 +1,94 @@
-"""Structured Streaming over the API feed: current records and a monthly trend.
-
-Pages of the feed land as Parquet files in a landing folder. The stream keeps
-one state entry per `record_id` (a streaming `max_by` aggregate in update mode),
-so a version that arrives after a newer one never replaces it and a redelivery
-changes nothing. Each micro-batch's changed records are written by
-`foreachBatch` to a folder named after the batch id, so a batch replayed after
-a restart overwrites its own output and the sink is exactly-once. The current
-table is read by taking, per record, the newest version among all change
-files (merge on read).
+"""Structured Streaming over the API feed: a table of current records and a monthly trend.
+
+Pages of the feed land as Parquet files in a landing folder. The stream keeps one small
+state entry per `record_id`: which version is current, and the month and outcome it
+counts for. A version that arrives after a newer one changes nothing, nor does a
+redelivery. A newer version passes on, together with what the record counted for before.
+
+Each micro-batch upserts a stored table of current records, of which it writes only the months
+that gain or lose a record, and adds its gains and losses to the trend. Neither reads
+earlier deliveries again. Both tables note the micro-batch that they include, so one that is
+repeated after a stop, even in the middle of a write, counts once.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inspecta.functions import constants as K
 from inspecta.operators import feed, features
-from inspecta.plans import store
+from inspecta.plans import versions
 from inspecta.sources.export import FEED_SCHEMA
 
+STATE = "updated long, fetch_seq long, month string, failed int"
+# Records pass the state as text; this keeps microseconds.
+JSON = dict.fromkeys(("timestampFormat", "timestampNTZFormat"), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
+CHANGE = "record_id string, month string, failed int, month_before string, failed_before int, record string"
+
 
-def _changes_path(output_dir: str) -> str:
-    return f"{output_dir.rstrip('/')}/changes"
+def _records_path(output_dir: str) -> str:
+    return f"{output_dir.rstrip('/')}/records"
 
 
 def _trend_path(output_dir: str) -> str:
     return f"{output_dir.rstrip('/')}/monthly_trend"
 
 
-def current_from_changes(spark: SparkSession, output_dir: str) -> DataFrame:
-    """The current, cleaned records held by the change files of a stream."""
-    changes = spark.read.schema(_change_schema(spark)).parquet(_changes_path(output_dir))
-    latest = feed.latest_versions(changes.drop("batch_id"))
-    return latest.filter(F.col("reason").isNull()).select(*feed.FEED_COLUMNS)
-
-
-def _change_schema(spark: SparkSession):
-    empty = spark.createDataFrame([], FEED_SCHEMA)
-    return feed.clean_versions(empty).schema
-
-
-def monthly_trend(current: DataFrame) -> DataFrame:
-    """Rows and failure rate per inspection month of the current records."""
-    labelled = features.with_labels(current)
-    return labelled.groupBy(F.date_format("inspection_date", "yyyy-MM").alias("month")).agg(
-        F.count(F.lit(1)).alias("inspections"), F.avg("inspection_failed").alias("failure_rate")
-    )
-
-
-def _contribution(versions: DataFrame, sign: int) -> DataFrame:
-    """Signed (month, rows, fails) of record versions that pass the cleaning filters."""
-    kept = features.with_labels(versions.filter(F.col("reason").isNull()))
-    return kept.select(
-        F.date_format("inspection_date", "yyyy-MM").alias("month"),
-        F.lit(sign).cast("long").alias("d_rows"),
-        (F.col("inspection_failed") * sign).cast("long").alias("d_fails"),
+def _newer(key: tuple, versions_seen: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """Passes on a record's newest version if it is newer than the one in the state."""
+    held = state.get if state.exists else None
+    newest, record = held, None
+    for batch in versions_seen:
+        for row in batch.itertuples(index=False):
+            if newest is None or (row.updated, row.fetch_seq) > (newest[0], newest[1]):
+                # A version that cleaning drops counts for no month.
+                month = row.month if isinstance(row.month, str) else None
+                newest, record = (int(row.updated), int(row.fetch_seq), month, int(row.failed)), row.record
+    if record is not None:
+        state.update(newest)
+        before = held or (None, None, None, 0)
+        yield pd.DataFrame([(key[0], newest[2], newest[3], before[2], before[3], record)], columns=[c.split()[0] for c in CHANGE.split(", ")])
+
+
+def changes(pages: DataFrame, as_of: str = K.DEFAULT_AS_OF) -> DataFrame:
+    """The stream of records whose current version changes, with the month and outcome before and after."""
+    labelled = features.with_labels(feed.clean_versions(pages, as_of))
+    kept = F.when(F.col("reason").isNull(), F.date_format("inspection_date", "yyyy-MM"))
+    plain = labelled.select(
+        "record_id", F.unix_micros(F.col("updated_at").cast("timestamp")).alias("updated"), "fetch_seq", kept.alias("month"),
+        F.col("inspection_failed").cast("int").alias("failed"), F.to_json(F.struct(*feed.FEED_COLUMNS), JSON).alias("record"),
     )
-
-
-def _update_trend(spark: SparkSession, output_dir: str, batch: DataFrame, batch_id: int) -> None:
-    """Trend after this batch = trend before it + new versions − the versions they replace.
-
-    The replaced versions are the newest earlier change rows of this batch's
-    record ids (a semi join, so only those records are aggregated); the
-    previous trend is the one written by the latest earlier batch.
-    """
-    ids = batch.select("record_id")
-    earlier = (
-        spark.read.schema(_change_schema(spark).add("batch_id", "long"))
-        .parquet(_changes_path(output_dir))
-        .filter(F.col("batch_id") < batch_id)
-        .join(ids, "record_id", "left_semi")
-    )
-    old = feed.latest_versions(earlier.drop("batch_id"))
-    delta = (
-        _contribution(batch, 1)
-        .unionByName(_contribution(old, -1))
-        .groupBy("month")
-        .agg(F.sum("d_rows").alias("d_rows"), F.sum("d_fails").alias("d_fails"))
-    )
-    previous = _previous_trend(spark, output_dir, batch_id)
-    merged = previous.join(delta, "month", "full_outer").select(
-        "month",
-        (F.coalesce("inspections", F.lit(0)) + F.coalesce("d_rows", F.lit(0))).alias("inspections"),
-        (F.coalesce("fails", F.lit(0)) + F.coalesce("d_fails", F.lit(0))).alias("fails"),
-    )
-    merged.filter(F.col("inspections") > 0).write.mode("overwrite").parquet(
-        f"{_trend_path(output_dir)}/batch_id={batch_id}"
-    )
-
-
-def _previous_trend(spark: SparkSession, output_dir: str, batch_id: int) -> DataFrame:
-    empty = spark.createDataFrame([], "month string, inspections long, fails long")
-    if not store.exists(spark, _trend_path(output_dir)):
-        return empty
-    trend = spark.read.schema("month string, inspections long, fails long, batch_id long").parquet(_trend_path(output_dir))
-    before = trend.filter(F.col("batch_id") < batch_id)
-    last = before.agg(F.max("batch_id").alias("batch_id"))
-    return before.join(F.broadcast(last), "batch_id").select("month", "inspections", "fails")
+    return plain.groupBy("record_id").applyInPandasWithState(_newer, CHANGE, STATE, "update", "NoTimeout")
+
+
+def _upsert(spark: SparkSession, output_dir: str, batch: DataFrame, batch_id: int) -> None:
+    """Replaces the changed records in the stored table."""
+    path = _records_path(output_dir)
+    months = [r[0] for r in batch.select(F.explode(F.array("month", "month_before"))).distinct().collect() if r[0]]
+    schema = feed.current_records(spark.createDataFrame([], FEED_SCHEMA)).schema
+    rows = batch.filter(F.col("month").isNotNull()).select("month", F.from_json("record", schema, JSON).alias("r")).select("r.*", "month")
+    if versions.newest(spark, path):
+        before = versions.read(spark, path, parts=months).withColumn("month", F.date_format("inspection_date", "yyyy-MM"))
+        rows = before.join(batch.select("record_id"), "record_id", "left_anti").unionByName(rows)
+    versions.replace(spark, path, rows, "month", months, source=batch_id)
+
+
+def _count(spark: SparkSession, output_dir: str, batch: DataFrame, batch_id: int) -> None:
+    """Adds what the changed records count for now to the trend, less what they did before: a row per month."""
+    path = _trend_path(output_dir)
+    sides = F.array(*[
+        F.struct(F.col(month).alias("month"), F.lit(sign).cast("long").alias("inspections"), (F.col(failed) * sign).cast("long").alias("fails"))
+        for month, failed, sign in (("month", "failed", 1), ("month_before", "failed_before", -1))
+    ])
+    counts = batch.select(F.inline(sides)).filter(F.col("month").isNotNull())
+    if versions.newest(spark, path):
+        counts = counts.unionByName(versions.read(spark, path))
+    months = counts.groupBy("month").agg(F.sum("inspections").alias("inspections"), F.sum("fails").alias("fails")).filter(F.col("inspections") > 0)
+    versions.replace(spark, path, months.withColumn("all", F.lit("all")), "all", source=batch_id)
 
 
 def run(
@@ -108,48 +98,33 @@ def run(
     checkpoint_dir: str,
     as_of: str = K.DEFAULT_AS_OF,
     files_per_batch: int = 1,
-    with_trend: bool = False,
 ) -> None:
     """Consumes every page file now in the landing folder, then stops.
 
     Restarting with the same checkpoint folder resumes after the last committed
     micro-batch; new page files are picked up, old ones are not read again.
     """
-    pages = (
-        spark.readStream.schema(FEED_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(landing_dir)
-    )
-    versions = feed.clean_versions(pages, as_of)
-    cols = [c for c in versions.columns if c != "record_id"]
-    state = versions.groupBy("record_id").agg(
-        F.max_by(F.struct(*[F.col(c) for c in cols]), F.struct("updated_at", "fetch_seq")).alias("_v")
-    ).select("record_id", *[F.col(f"_v.{c}").alias(c) for c in cols])
+    pages = spark.readStream.schema(FEED_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(landing_dir)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        folder = f"{_changes_path(output_dir)}/batch_id={batch_id}"
-        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(folder)
-        if with_trend:
-            # Read the batch back from its change files rather than running the
-            # stateful micro-batch plan a second time.
-            session = batch.sparkSession
-            written = session.read.parquet(folder).drop("batch_id")
-            _update_trend(session, output_dir, written, batch_id)
-
-    query = (
-        state.writeStream.outputMode("update")
-        .foreachBatch(write_batch)
-        .option("checkpointLocation", checkpoint_dir)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+        session = batch.sparkSession
+        batch = batch.persist()  # else each use would run the stateful step again
+        for path, write in ((_records_path(output_dir), _upsert), (_trend_path(output_dir), _count)):
+            included = versions.source_of(session, path)
+            if included is None or included < batch_id:
+                write(session, output_dir, batch, batch_id)
+        batch.unpersist()
+
+    query = changes(pages, as_of).writeStream.outputMode("update").foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir)
+    query.trigger(availableNow=True).start().awaitTermination()
+
+
+def current_records(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The table of current, cleaned records as of the last micro-batch."""
+    return versions.read(spark, _records_path(output_dir))
 
 
 def latest_trend(spark: SparkSession, output_dir: str) -> DataFrame:
-    """The monthly trend written by the newest micro-batch."""
-    trend = spark.read.parquet(_trend_path(output_dir))
-    newest = trend.agg(F.max("batch_id").alias("batch_id"))
-    return trend.join(F.broadcast(newest), "batch_id").select(
-        "month", "inspections", (F.col("fails") / F.col("inspections")).alias("failure_rate")
-    )
+    """Rows and failure rate per month as of the last micro-batch."""
+    trend = versions.read(spark, _trend_path(output_dir))
+    return trend.select("month", "inspections", (F.col("fails") / F.col("inspections")).alias("failure_rate"))
