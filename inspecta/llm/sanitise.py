@@ -96,11 +96,13 @@ def _code_points(text: str, places: np.ndarray) -> np.ndarray:
 
 
 def _covered(starts: np.ndarray, ends: np.ndarray, spans: list[tuple[int, int, int]]) -> np.ndarray:
-    """Whether each range touches personal data."""
-    out = np.zeros(starts.size, bool)
-    for start, _, end in spans:
-        out |= (starts < end) & (ends > start)
-    return out
+    """Whether each range touches personal data; `spans` ascend by their starts."""
+    if not spans:
+        return np.zeros(starts.size, bool)
+    begins, _, stops = np.array(spans).T
+    # Of the spans that begin before a range ends, the farthest has to reach into it.
+    before = np.searchsorted(begins, ends)
+    return (before > 0) & (np.maximum.accumulate(stops)[before - 1] > starts)
 
 
 def disclosing_terms(documents: DataFrame, by_chance: float = BY_CHANCE, threshold: float = GENERALISE) -> DataFrame:

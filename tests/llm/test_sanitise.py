@@ -2,6 +2,9 @@
 
 import random
 import re
+import time
+
+import numpy as np
 
 from inspecta.llm import sanitise
 
@@ -79,3 +82,25 @@ def test_report(spark, tmp_path):
 
 def test_empty_table(spark):
     assert sanitise.sanitise(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_a_text_with_very_many_addresses_takes_seconds():
+    # Made-up log lines, 100,000 addresses in one text.
+    text = " ".join(f"host {i % 256}.{i // 256 % 256}.7.{i % 250} up" for i in range(100_000))
+    begun = time.monotonic()
+    spans = sanitise.personal_spans(text)
+    _, starts, ends = sanitise._terms(text)
+    covered = sanitise._covered(starts, ends, spans)
+    assert time.monotonic() - begun < 30
+    assert spans == plain_spans(text) and len(spans) == 100_000
+    # Four numbers of each address are covered, the two words around it aren't.
+    assert covered.tolist() == [False, True, True, True, True, False] * 100_000
+
+
+def test_ranges_that_touch_overlapping_spans():
+    rng = random.Random(1)
+    for _ in range(300):
+        spans = sorted((a, rng.randrange(4), a + rng.randint(1, 9)) for a in rng.choices(range(60), k=rng.randint(0, 6)))
+        starts = np.array(sorted(rng.choices(range(70), k=20)))
+        ends = starts + rng.randint(1, 5)
+        assert sanitise._covered(starts, ends, spans).tolist() == [any(a < e and b > s for a, _, b in spans) for s, e in zip(starts, ends)]
