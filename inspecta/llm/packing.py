@@ -13,7 +13,7 @@ import os
 import re
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cache, lru_cache
 
 import numpy as np
 import pandas as pd
@@ -58,15 +58,31 @@ def hilbert_key(axes: np.ndarray, depth: int) -> np.ndarray:
     return key
 
 
+# Weighs the places of a word's bytes.
+FACTOR = 0x9E3779B97F4A7C15
+
+
+@cache
+def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first 2**bits powers of an odd number and of its inverse, modulo 2**64."""
+    return tuple(np.cumprod(np.append(np.uint64(1), np.full((1 << bits) - 1, x, np.uint64))) for x in (FACTOR, pow(FACTOR, -1, 1 << 64)))
+
+
+def _word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """One hash per whole word: differences of running sums, so that a text is read once."""
+    powers, inverse = _powers(max(16, data.size.bit_length()))
+    sums = np.zeros(data.size + 1, np.uint64)
+    np.cumsum(tx.BYTE_VALUES[data] * powers[: data.size], out=sums[1:])
+    return tx.mix((sums[ends] - sums[starts]) * inverse[starts])
+
+
 def project(text: bytes | None) -> np.ndarray:
-    """Coordinates below 2**DEPTH of a text's hashed word beginnings, by random signs per dimension."""
-    data = np.frombuffer((text or b"") + bytes(8), np.uint8)
-    starts, ends = tx.word_bounds(data[:-8])
+    """Coordinates below 2**DEPTH of a text's hashed words, by random signs per dimension."""
+    data = np.frombuffer(text or b"", np.uint8)
+    starts, ends = tx.word_bounds(data)
     if not starts.size:
         return np.zeros(DIMENSIONS, np.int64)
-    # Up to eight bytes of each word, read as one number.
-    words = np.ndarray((data.size - 7,), "<u8", data, strides=(1,))[starts]
-    words = tx.mix(words & (np.uint64(tx.MASK) >> (8 * (8 - np.minimum(ends - starts, 8))).astype(np.uint64)))
+    words = _word_hashes(data, starts, ends)
     mean = np.array([2 * np.count_nonzero(words & np.uint64(1 << bit)) / words.size - 1 for bit in range(8, 8 + DIMENSIONS)])
     # Means crowd around zero; this evens them out over the cube.
     return np.minimum(((1 << DEPTH) / (1 + np.exp(-12 * mean))).astype(np.int64), (1 << DEPTH) - 1)

@@ -66,3 +66,11 @@ def test_repeated_and_null_ids_and_empty_table(spark, path):
     documents = spark.createDataFrame([(None, "a b"), (None, "a b"), (3, "c"), (3, "c")], "doc_id long, text string")
     assert sum(r.length for r in packing.pack(documents, path).collect()) == 10
     assert packing.pack(documents.limit(0), path).collect() == []
+
+
+def test_places_on_the_curve_follow_whole_words():
+    # Made-up words that begin alike.
+    texts = [" ".join(f"beginning{letter}{i}" for i in range(40)).encode() for letter in "ab"]
+    assert packing.project(texts[0]).tolist() != packing.project(texts[1]).tolist()
+    assert packing.project(b"  ".join(texts[0].split()[::-1])).tolist() == packing.project(texts[0]).tolist()
+    assert packing.project(None).tolist() == packing.project(b" \n").tolist() == [0] * packing.DIMENSIONS
