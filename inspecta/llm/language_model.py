@@ -1,14 +1,11 @@
 """Scores texts by prediction by partial matching, beside a smoothed word model.
 
-The byte model is a trie of contexts of up to three bytes, pretrained on the training
-texts. Each context predicts the bytes seen after it and escapes to the next shorter
-one with a probability estimated from their variety (method C); bytes predicted by a
-longer context are excluded from the shorter ones. The trie keeps its `CONTEXTS` most
-frequent contexts, so the model has the same bounded size for every corpus. A text's
-score is the log10 probability of all of its bytes and of its end.
-
-The word model's counts grow with the corpus. Tasks get the `FREQUENT` most frequent
-words' counts; all other words meet theirs in a join.
+A text's score is the log10 probability of all of its bytes and of its end under the
+byte model of `byte_model`, pretrained on the training texts.
+
+Both models grow with the corpus: all counts are kept in Spark tables. Tasks get the
+values of the most frequent words and byte runs, at most `FREQUENT` and `FREQUENT_RUNS`;
+all others meet theirs in a join. The limits change what is sent where, not the scores.
 """
 
 from __future__ import annotations
@@ -20,86 +17,26 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from inspecta.llm import byte_model
 from inspecta.llm import text as tx
 from inspecta.session import work_dir
 
-ORDER = 3
-CONTEXTS = 1 << 15
 FREQUENT = 1 << 16
-# Marks begin and end of a text; UTF-8 never has this byte.
-EDGE = 0xFF
+FREQUENT_RUNS = 1 << 20
 # The end of a text counts as a word.
 END = tx.mix(np.array([12345], np.uint64))
 
 
-def _stream(text: bytes | None) -> np.ndarray:
-    """Folded bytes between edges, so that the first byte has a full context too."""
-    return np.frombuffer(b"\xff" * ORDER + (text or b"").lower() + b"\xff", np.uint8)
-
-
-def contexts(stream: np.ndarray) -> np.ndarray:
-    """The three bytes before each byte that is predicted, as one number."""
-    wide = stream.astype(np.uint32)
-    return wide[:-3] << 16 | wide[1:-2] << 8 | wide[2:-1]
-
-
-class ByteModel:
-    """Log10 probabilities of every byte after every context of the trie."""
-
-    def __init__(self, grams: np.ndarray, counts: np.ndarray, capacity: int = CONTEXTS):
-        """`grams` are runs of four bytes as numbers, the last byte lowest; from 2**32 on, only three bytes are known."""
-        tables, totals = [], []
-        for order in range(ORDER + 1):
-            known = grams >> np.uint64(32) == 0 if order == ORDER else slice(None)
-            keys, place = np.unique(grams[known] & np.uint64((1 << (8 * order + 8)) - 1), return_inverse=True)
-            tables.append((keys, np.bincount(place, counts[known], keys.size) if keys.size else np.zeros(0)))
-        for order, (keys, n) in enumerate(tables):
-            context, place = np.unique(keys >> np.uint64(8), return_inverse=True)
-            total = np.bincount(place, n, context.size) if keys.size else np.zeros(0)
-            totals += [(-t, order, int(c)) for c, t in zip(context, total, strict=True)]
-        # A context is at least as frequent as any longer one that ends in it, so suffixes are always kept.
-        kept = sorted(totals)[:capacity] or [(0, 0, 0)]
-        kept.sort(key=lambda x: x[1:])
-        self.node = {(order, context): i for i, (_, order, context) in enumerate(kept)}
-        seen = np.zeros((len(kept), 256), np.float32)
-        for order, (keys, n) in enumerate(tables):
-            at = np.array([self.node.get((order, int(k) >> 8), -1) for k in keys], int)
-            seen[at[at >= 0], (keys & np.uint64(255)).astype(int)[at >= 0]] = n[at >= 0]
-        orders = np.array([o for _, o, _ in kept])
-        parents = np.array([self.node[o - 1, c & ((1 << (8 * (o - 1))) - 1)] if o else 0 for _, o, c in kept])
-        self.scores = np.concatenate([self._blend(seen, parents, orders, np.arange(i, min(i + 2048, len(kept)))) for i in range(0, len(kept), 2048)])
-        # Longest kept context for each possible run of three bytes.
-        self.longest = np.zeros(1 << 24, np.uint16)
-        for (order, context), i in sorted(self.node.items()):
-            if order == 3:
-                self.longest[context] = i
-            elif order:
-                self.longest.reshape(-1, 1 << (8 * order))[:, context] = i
-
-    @staticmethod
-    def _blend(seen: np.ndarray, parents: np.ndarray, orders: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-        """Escapes from each context down to the empty one, excluding bytes that were predicted before."""
-        out, escape = np.zeros((nodes.size, 256)), np.ones((nodes.size, 1))
-        excluded, at, active = np.zeros((nodes.size, 256), bool), nodes, np.ones((nodes.size, 1), bool)
-        for _ in range(ORDER + 1):
-            counts = np.where(excluded | ~active, 0, seen[at])
-            total, kinds = counts.sum(1, keepdims=True, dtype=float), (counts > 0).sum(1, keepdims=True)
-            out += escape * counts / np.maximum(total + kinds, 1)
-            escape = np.where(total > 0, escape * kinds / np.maximum(total + kinds, 1), escape)
-            excluded |= counts > 0
-            active = active & (orders[at] > 0)[:, None]
-            at = parents[at]
-        rest = (~excluded).sum(1, keepdims=True)
-        out += np.where(excluded, 0, escape / np.maximum(rest, 1))
-        return np.log10(out / out.sum(1, keepdims=True)).astype(np.float32)
-
-    def score(self, text: bytes | None) -> float:
-        stream = _stream(text)
-        total = 0.0
-        for i in range(0, stream.size - ORDER, 1 << 20):
-            part = stream[i : i + (1 << 20) + ORDER]
-            total += float(self.scores[self.longest[contexts(part)], part[ORDER:]].sum(dtype=float))
-        return total
+def most_frequent(table: DataFrame, rows: int) -> DataFrame:
+    """Rows with the highest `count`, at most `rows`; those with similar counts are taken or left together."""
+    level = F.floor(F.log2("count") * 8)
+    lowest, taken = None, 0
+    for found in sorted(table.groupBy(level.alias("level")).agg(F.count("*").alias("rows")).collect(), reverse=True):  # under 512 levels
+        taken += found["rows"]
+        if taken > rows:
+            break
+        lowest = found["level"]
+    return table.where(level >= lowest if lowest is not None else F.lit(False))
 
 
 def _counted(keys: list[np.ndarray]) -> pd.DataFrame:
@@ -117,30 +54,17 @@ def word_counts(documents: DataFrame) -> DataFrame:
     return documents.select(F.col("text").cast("binary").alias("text")).mapInPandas(count, "key long, count long").groupBy("key").agg(F.sum("count").alias("count"))
 
 
-def train_bytes(documents: DataFrame, capacity: int = CONTEXTS) -> ByteModel:
-    """Counts the runs of four bytes in all texts, and builds the trie from the most frequent contexts."""
+def _sorted_values(table: DataFrame, key: str, value: str) -> tuple[np.ndarray, np.ndarray]:
+    rows = table.select(key, value).toPandas().sort_values(key)
+    return rows[key].to_numpy(np.int64), rows[value].to_numpy()
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            held = []
-            for text in batch["text"]:
-                stream = _stream(text)
-                held.append(contexts(stream) << np.uint32(8) | stream[ORDER:])
-                if sum(map(len, held)) > 1 << 22:
-                    yield _counted(held)
-                    held = []
-            yield _counted(held or [END[:0]])
-
-    grams = (
-        documents.select(F.col("text").cast("binary").alias("text")).mapInPandas(count, "key long, count long")
-        .groupBy("key").agg(F.sum("count").alias("count")).checkpoint()
-    )
-    # At most 256 rows for each context kept, and all runs of up to three bytes.
-    context = F.shiftright("key", 8)
-    largest = grams.groupBy(context.alias("context")).agg(F.sum("count").alias("total")).orderBy(F.desc("total"), "context").limit(capacity)
-    kept = F.when(F.col("total").isNotNull(), F.col("key")).otherwise(F.col("key").bitwiseAND(0xFFFFFF) + (1 << 32))
-    rows = grams.join(largest, context == F.col("context"), "left").groupBy(kept.alias("key")).agg(F.sum("count").alias("count")).toPandas().sort_values("key")
-    return ByteModel(rows["key"].to_numpy(np.uint64), rows["count"].to_numpy(float), capacity)
+
+def _look_up(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of `wanted` in the sorted `keys`, and whether they are there."""
+    if not keys.size:
+        return np.zeros(wanted.size, int), np.zeros(wanted.size, bool)
+    at = np.minimum(np.searchsorted(keys, wanted), keys.size - 1)
+    return at, keys[at] == wanted
 
 
 def score(documents: DataFrame, training: DataFrame) -> DataFrame:
@@ -154,44 +78,60 @@ def score(documents: DataFrame, training: DataFrame) -> DataFrame:
     work_dir(documents.sparkSession)
     counts = word_counts(training).checkpoint()
     tokens, distinct = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    frequent = counts.orderBy(F.desc("count"), "key").limit(FREQUENT).toPandas().sort_values("key")
+    runs = byte_model.run_counts(documents).checkpoint()
+    scored = byte_model.run_scores(runs, *byte_model.train(training)).join(runs, "run").checkpoint()
     context = documents.sparkSession.sparkContext
-    known = context.broadcast((frequent["key"].to_numpy(np.int64), frequent["count"].to_numpy(np.int64)))
-    model = context.broadcast(train_bytes(training))
-    schema = "doc_id string, version long, key long, times long, rows long, n_tokens long, n_known long, logs double, score double"
+    words_known = context.broadcast(_sorted_values(most_frequent(counts, FREQUENT), "key", "count"))
+    runs_known = context.broadcast(_sorted_values(most_frequent(scored, FREQUENT_RUNS), "run", "score"))
+    schema = "doc_id string, version long, bytes boolean, key long, times long, rows long, n_tokens long, n_known long, logs double, score double"
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        keys, found = known.value
         for batch in batches:
             for i in range(0, len(batch), 1000):
-                yield from parts(batch.iloc[i : i + 1000], keys, found)
+                yield from parts(batch.iloc[i : i + 1000].reset_index(drop=True))
+
+    def rows(batch: pd.DataFrame, at: np.ndarray, **values: object) -> pd.DataFrame:
+        zeros = dict.fromkeys(("rows", "n_tokens", "n_known", "logs", "score"), 0)
+        return pd.DataFrame({"doc_id": batch["doc_id"].to_numpy()[at], "version": batch["version"].to_numpy()[at], **zeros, **values})
 
-    def parts(batch: pd.DataFrame, keys: np.ndarray, found: np.ndarray) -> Iterator[pd.DataFrame]:
+    def parts(batch: pd.DataFrame) -> Iterator[pd.DataFrame]:
+        keys, found = words_known.value
         texts, rare, times, sizes = [], [], [], []
         for text in batch["text"]:
             words, n = np.unique(tx.signed(np.append(tx.word_hashes(text), END)), return_counts=True)
-            at = np.minimum(np.searchsorted(keys, words), max(keys.size - 1, 0))
-            here = keys[at] == words if keys.size else np.zeros(words.size, bool)
-            texts.append((int(n.sum()), int(n[here].sum()), float((n[here] * np.log10(found[at[here]] + 1.0)).sum()), model.value.score(text)))
+            at, here = _look_up(keys, words)
+            texts.append((int(n.sum()), int(n[here].sum()), float((n[here] * np.log10(found[at[here]] + 1.0)).sum())))
             rare.append(words[~here]), times.append(n[~here]), sizes.append(int((~here).sum()))
-        sums = pd.DataFrame(texts, columns=["n_tokens", "n_known", "logs", "score"])
+        every = np.arange(len(batch))
+        yield rows(batch, np.repeat(every, sizes), bytes=False, key=np.concatenate(rare), times=np.concatenate(times))
+        keys, found = runs_known.value
+        scores = np.zeros(len(batch))
+        for owner, run in byte_model.byte_runs(batch["text"]):
+            place, kinds = pd.factorize(run)
+            at, here = _look_up(keys, kinds)
+            values = np.where(here, found[at], 0.0) if keys.size else np.zeros(kinds.size)
+            scores += np.bincount(owner, values[place], len(batch))
+            other = ~here[place]
+            pairs, n = np.unique(owner[other] * kinds.size + place[other], return_counts=True)
+            yield rows(batch, pairs // kinds.size, bytes=True, key=kinds[pairs % kinds.size], times=n)
         # A row of its own for each text; its key meets no word that counts, as it occurs zero times.
-        yield pd.DataFrame({"doc_id": batch["doc_id"].to_numpy(), "version": batch["version"].to_numpy(), "key": batch["version"].to_numpy(), "times": 0, "rows": 1}).join(sums)
-        yield pd.DataFrame({
-            "doc_id": np.repeat(batch["doc_id"].to_numpy(), sizes), "version": np.repeat(batch["version"].to_numpy(), sizes), "key": np.concatenate(rare),
-            "times": np.concatenate(times), "rows": 0, "n_tokens": 0, "n_known": 0, "logs": 0.0, "score": 0.0,
-        })
+        n_tokens, n_known, logs = zip(*texts, strict=True)
+        yield rows(batch, every, bytes=False, key=batch["version"], times=0, rows=1, n_tokens=n_tokens, n_known=n_known, logs=logs, score=scores)
 
     texts = documents.select(F.col("doc_id").cast("string").alias("doc_id"), F.xxhash64("text").alias("version"), F.col("text").cast("binary").alias("text"))
+    values = counts.select(F.lit(False).alias("bytes"), "key", "count", F.lit(0.0).alias("value")).unionByName(
+        scored.select(F.lit(True).alias("bytes"), F.col("run").alias("key"), "count", F.col("score").alias("value"))
+    )
+    word = ~F.col("bytes")
     # Repeated rows share id and text: their sums are divided by their number, and each gets its row again.
     each = lambda c: F.sum(c) / F.sum("rows")
     sums = (
-        texts.mapInPandas(scan, schema).join(counts, "key", "left")
+        texts.mapInPandas(scan, schema).join(values, ["bytes", "key"], "left")
         .groupBy("doc_id", "version").agg(
             F.sum("rows").alias("rows"), each("n_tokens").cast("long").alias("n_tokens"),
-            each(F.col("n_known") + F.when(F.col("count") > 0, F.col("times")).otherwise(0)).cast("long").alias("n_known"),
-            each(F.col("logs") + F.when(F.col("times") > 0, F.col("times") * F.log10(F.coalesce("count", F.lit(0)) + 1.0)).otherwise(0.0)).alias("logs"),
-            each("score").alias("score"),
+            each(F.col("n_known") + F.when(word & (F.col("count") > 0), F.col("times")).otherwise(0)).cast("long").alias("n_known"),
+            each(F.col("logs") + F.when(word & (F.col("times") > 0), F.col("times") * F.log10(F.coalesce("count", F.lit(0)) + 1.0)).otherwise(0.0)).alias("logs"),
+            each(F.col("score") + F.col("times") * F.coalesce("value", F.lit(0.0))).alias("score"),
         )
     )
     base = F.col("logs") - F.col("n_tokens") * F.log10(F.lit(float(tokens + distinct + 1)))

@@ -6,7 +6,9 @@ import re
 from collections import Counter
 
 import numpy as np
+import pytest
 
+from inspecta.llm import byte_model
 from inspecta.llm import language_model as lm
 
 
@@ -30,29 +32,21 @@ def test_scores_equal_direct_counting(spark, monkeypatch):
     assert all(r.score < 0 for r in got)
 
 
-def byte_model(texts, capacity=lm.CONTEXTS):
-    streams = [lm._stream(t.encode()) for t in texts]
-    grams = np.concatenate([lm.contexts(s).astype(np.uint64) << np.uint64(8) | s[lm.ORDER :] for s in streams])
-    return lm.ByteModel(*np.unique(grams, return_counts=True), capacity)
-
-
-def test_byte_model_against_plain_escapes():
-    texts = ["abracadabra", "abrasive", "bravo cabra", ""]
-    for capacity in (lm.CONTEXTS, 12):
-        model = byte_model(texts, capacity)
-        assert np.allclose((10.0 ** model.scores).sum(1), 1, atol=1e-4)
-    model = byte_model(texts)
+def plain_scores(training, texts):
+    """Escapes followed one by one, byte for byte."""
+    order = byte_model.ORDER
+    stream = lambda t: b"\xff" * order + (t or "").encode().lower() + b"\xff"
     seen = {}
-    for text in texts:
-        s = bytes(lm._stream(text.encode()))
-        for i in range(3, len(s)):
-            for order in range(4):
-                seen.setdefault(s[i - order : i], Counter())[s[i]] += 1
+    for text in training:
+        s = stream(text)
+        for i in range(order, len(s)):
+            for k in range(order + 1):
+                seen.setdefault(s[i - k : i], Counter())[s[i]] += 1
 
-    def plain(context, byte):
+    def share(context, byte):
         share, excluded = 1.0, set()
-        for order in range(3, -1, -1):
-            counts = {b: n for b, n in seen.get(context[3 - order :], {}).items() if b not in excluded}
+        for k in range(order + 1):
+            counts = {b: n for b, n in seen.get(context[k:], {}).items() if b not in excluded}
             if counts:
                 n, kinds = sum(counts.values()), len(counts)
                 if byte in counts:
@@ -61,10 +55,28 @@ def test_byte_model_against_plain_escapes():
                 excluded |= set(counts)
         return share / (256 - len(excluded))
 
-    for text in ("abra", "zebra", "", "cab cab"):
-        s = bytes(lm._stream(text.encode()))
-        want = sum(math.log10(plain(s[i - 3 : i], s[i])) for i in range(3, len(s)))
-        assert math.isclose(model.score(text.encode()), want, rel_tol=1e-4)
+    assert math.isclose(sum(share(b"\xffabra", b) for b in range(256)), 1)
+    return [sum(math.log10(share(s[i - order : i], s[i])) for i in range(order, len(s))) for s in map(stream, texts)]
+
+
+def test_long_texts_are_read_in_parts(monkeypatch):
+    texts = [b"abracadabra" * 9, None, b"", b"Abra"]
+    (owners, runs), = byte_model.byte_runs(texts)
+    monkeypatch.setattr(byte_model, "PART", 7)
+    parts = list(byte_model.byte_runs(texts))
+    assert len(parts) > 9
+    assert np.array_equal(np.concatenate([p[0] for p in parts]), owners) and np.array_equal(np.concatenate([p[1] for p in parts]), runs)
+
+
+@pytest.mark.parametrize("frequent", [1 << 20, 9, 0])
+def test_byte_scores_against_plain_escapes(spark, monkeypatch, frequent):
+    monkeypatch.setattr(lm, "FREQUENT_RUNS", frequent)
+    rng = random.Random(4)
+    training = ["abracadabra", "Abrasive", "bravo cabra", "", None, "Ärger", *("".join(rng.choice("abr c") for _ in range(60)) for _ in range(20))]
+    texts = ["abra", "zebra", "", None, "cab cab" * 9, "Ärger", "日本 abracadabra", "abrasive bravo"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = sorted(lm.score(rows, spark.createDataFrame([(t,) for t in training], "text string")).collect(), key=lambda r: r.doc_id)
+    assert np.allclose([r.score for r in got], plain_scores(training, texts))
 
 
 def test_held_out_texts_are_better_predicted_than_noise(spark):
