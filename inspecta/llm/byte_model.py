@@ -5,9 +5,10 @@ seen after it and escapes to the next shorter one with a probability estimated f
 their variety (method C); bytes predicted by a longer context are excluded from the
 shorter ones. No context is dropped, so the tables grow with the training texts.
 
-Strings of up to `ORDER + 1` bytes are numbers with a one before their first byte. The
-bytes seen after a context were all seen after its shorter ones, too. So what is left of
-a shorter context after exclusion depends on two contexts alone and is stored once.
+The bytes seen after a context were all seen after its shorter ones, too. So what is left
+of a shorter context after exclusion depends on two contexts alone. Runs of bytes that
+share their last `SHARED` context bytes meet in one task, which builds that branch of the
+trie and scores them; what lies above the branches is small and goes to every task.
 """
 
 from __future__ import annotations
@@ -16,13 +17,15 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 ORDER = 5
 # Begin and end of a text; UTF-8 never has this byte.
 EDGE = b"\xff"
-# Bytes handled at once.
+# Context bytes that the runs of a branch have in common; a branch has at most 256 ** 3 runs.
+SHARED = 3
+# Bytes handled at once, and runs of whole branches.
 PART = 1 << 20
 
 
@@ -50,7 +53,7 @@ def byte_runs(texts: Iterable[bytes | None]) -> Iterator[tuple[np.ndarray, np.nd
 
 
 def run_counts(documents: DataFrame) -> DataFrame:
-    """How often each run of `ORDER + 1` bytes (`run`) occurs in the texts."""
+    """How often each run of `ORDER + 1` bytes (`run`) occurs in the texts; runs may have several rows."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -58,69 +61,97 @@ def run_counts(documents: DataFrame) -> DataFrame:
                 place, found = pd.factorize(runs)
                 yield pd.DataFrame({"run": found, "count": np.bincount(place)})
 
-    texts = documents.select(F.col("text").cast("binary").alias("text"))
-    return texts.mapInPandas(count, "run long, count long").groupBy("run").agg(F.sum("count").alias("count"))
+    return documents.select(F.col("text").cast("binary").alias("text")).mapInPandas(count, "run long, count long")
 
 
-def _last(string: str, size: int) -> Column:
-    """The last `size` bytes of a string."""
-    return F.col(string).bitwiseAND(F.lit((1 << 8 * size) - 1)) + F.lit(1 << 8 * size)
+def look_up(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of `wanted` in the sorted `keys`, and whether they are there."""
+    if not keys.size:
+        return np.zeros(wanted.size, int), np.zeros(wanted.size, bool)
+    at = np.minimum(np.searchsorted(keys, wanted), keys.size - 1)
+    return at, keys[at] == wanted
 
 
-def _without_first(string: str) -> Column:
-    """A string without its first byte; the empty string has none."""
-    shorter = F.lit(None).cast("long")
-    for size in range(ORDER + 1):
-        shorter = F.when(F.col(string) >= 1 << 8 * (size + 1), _last(string, size)).otherwise(shorter)
-    return shorter
+class Level:
+    """All contexts of `size` bytes, with the bytes seen after them.
 
-
-def train(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The trie of all texts, as two tables.
-
-    The first has every `string` of up to `ORDER + 1` bytes and its `count`. The second has
-    every `context` with the `total` and the number (`kinds`) of the bytes after it, and
-    `rest_total` and `rest_kinds`: the same for the context one byte shorter, without the
-    bytes seen after this one.
-    """
-    suffixes = F.explode(F.array(*(_last("run", size) for size in range(1, ORDER + 2))))
-    strings = run_counts(documents).select(suffixes.alias("string"), "count").groupBy("string").agg(F.sum("count").alias("count")).checkpoint()
-    shorter = strings.select(F.col("string").alias("shorter"), F.col("count").alias("covered"))
-    # At most 256 strings share a context or a shorter string.
-    contexts = (
-        strings.withColumn("shorter", _without_first("string")).join(shorter, "shorter", "left")
-        .groupBy(F.shiftright("string", 8).alias("context")).agg(F.sum("count").alias("total"), F.count("*").alias("kinds"), F.sum("covered").alias("covered"))
-    ).checkpoint()
-    parents = contexts.select(F.col("context").alias("parent"), F.col("total").alias("parent_total"), F.col("kinds").alias("parent_kinds"))
-    contexts = contexts.withColumn("parent", _without_first("context")).join(parents, "parent", "left")
-    rests = ((F.col("parent_total") - F.col("covered")).alias("rest_total"), (F.col("parent_kinds") - F.col("kinds")).alias("rest_kinds"))
-    return strings, contexts.select("context", "total", "kinds", *rests).checkpoint()
-
-
-def run_scores(runs: DataFrame, strings: DataFrame, contexts: DataFrame) -> DataFrame:
-    """Adds `score` to distinct runs (`run`): the log10 probability of the last byte after the others.
-
-    `strings` and `contexts` are the tables of `train`.
+    `rest_total` and `rest_kinds` tell what the contexts one byte shorter have left
+    (occurrences and different bytes) without the bytes seen after these.
     """
-    orders = F.explode(F.array(*(F.struct(F.lit(k).alias("order"), _last("run", k + 1).alias("string")) for k in range(ORDER + 1))))
-    rows = runs.select("run", orders.alias("at")).select("run", "at.*").withColumn("context", F.shiftright("string", 8))
-    # All runs share the shortest contexts. There are under 66,000 strings of up to two bytes, so these are broadcast.
-    short = rows.where("order < 2").join(F.broadcast(strings.where(F.col("string") < 1 << 24)), "string", "left").join(F.broadcast(contexts.where(F.col("context") < 1 << 16)), "context", "left")
-    long = rows.where("order >= 2").join(strings.where(F.col("string") >= 1 << 24), "string", "left").join(contexts.where(F.col("context") >= 1 << 16), "context", "left")
-    level = F.struct("order", "count", "total", "kinds", "rest_total", "rest_kinds")
-    found = short.unionByName(long).groupBy("run").agg(
-        F.sort_array(F.collect_list(level)).alias("levels"),  # one for each order
-        F.coalesce(F.max(F.when(F.col("total").isNotNull(), F.col("order"))), F.lit(-1)).alias("longest"),
-        F.coalesce(F.max(F.when(F.col("count").isNotNull(), F.col("order"))), F.lit(-1)).alias("hit"),
-    )
-    score = F.when(F.col("hit") < 0, -F.log10(256.0 - F.coalesce(F.col("levels")[0]["kinds"], F.lit(0)))).otherwise(0.0)
-    for k in range(ORDER + 1):
-        here = F.col("levels")[k]
-        total, kinds = here["total"], here["kinds"]
-        if k < ORDER:
-            # Entered from a longer context, whose bytes are excluded.
-            longer, entered = F.col("levels")[k + 1], F.col("longest") > k
-            total, kinds = F.when(entered, longer["rest_total"]).otherwise(total), F.when(entered, longer["rest_kinds"]).otherwise(kinds)
-        escape = F.when(total > 0, F.log10(kinds / (total + kinds))).otherwise(0.0)
-        score += F.when(F.col("hit") == k, F.log10(here["count"] / (total + kinds))).when((F.col("hit") < k) & (F.col("longest") >= k), escape).otherwise(0.0)
-    return found.select("run", score.alias("score"))
+
+    def __init__(self, size: int, runs: np.ndarray, counts: np.ndarray, above: Level | None):
+        self.strings, place = np.unique(runs & (1 << 8 * (size + 1)) - 1, return_inverse=True)
+        self.counts = np.bincount(place, counts, self.strings.size)
+        self.contexts, place = np.unique(self.strings >> 8, return_inverse=True)
+        add = lambda values: np.bincount(place, values, self.contexts.size)
+        self.total, self.kinds = add(self.counts), add(np.ones(place.size))
+        self.rest_total = self.rest_kinds = np.zeros(self.contexts.size)
+        if above and self.strings.size:
+            at, _ = look_up(above.strings, self.strings & (1 << 8 * size) - 1)
+            parent, _ = look_up(above.contexts, self.contexts & (1 << 8 * (size - 1)) - 1)
+            self.rest_total = above.total[parent] - add(above.counts[at])
+            self.rest_kinds = above.kinds[parent] - self.kinds
+
+
+def levels(runs: np.ndarray, counts: np.ndarray, sizes: range, above: list[Level]) -> list[Level]:
+    """`above` and the levels of `sizes` below it, from runs that end in at least that many context bytes."""
+    found = list(above)
+    for size in sizes:
+        found.append(Level(size, runs, counts, found[-1] if found else None))
+    return found
+
+
+def run_scores(runs: np.ndarray, trie: list[Level]) -> np.ndarray:
+    """Log10 probability of the last byte of each run after the others."""
+    score, pending, entered = np.zeros(runs.size), np.ones(runs.size, bool), np.zeros(runs.size, bool)
+    rest_total, rest_kinds = np.zeros(runs.size), np.zeros(runs.size)
+    for size in range(len(trie) - 1, -1, -1):
+        level = trie[size]
+        if not level.contexts.size:
+            continue
+        at, seen = look_up(level.contexts, runs >> 8 & (1 << 8 * size) - 1)
+        total, kinds = np.where(entered, rest_total, level.total[at]), np.where(entered, rest_kinds, level.kinds[at])
+        string, known = look_up(level.strings, runs & (1 << 8 * (size + 1)) - 1)
+        hit = pending & known
+        score[hit] += np.log10(level.counts[string[hit]] / (total + kinds)[hit])
+        pending &= ~known
+        escape = pending & seen & (total > 0)
+        score[escape] += np.log10(kinds[escape] / (total + kinds)[escape])
+        entered |= seen
+        rest_total, rest_kinds = level.rest_total[at], level.rest_kinds[at]
+    score[pending] -= np.log10(256 - trie[0].kinds.sum())
+    return score
+
+
+def score_runs(documents: DataFrame, training: DataFrame) -> DataFrame:
+    """Every different `run` of the `documents` with its `count` there and its `score` by a trie of all `training` texts."""
+    both = run_counts(documents).withColumn("trained", F.lit(0).cast("long")).unionByName(run_counts(training).select("run", F.lit(0).cast("long").alias("count"), F.col("count").alias("trained")))
+    runs = both.groupBy("run").agg(F.sum("count").alias("count"), F.sum("trained").alias("trained")).checkpoint()
+    # At most 256 ** SHARED strings.
+    top = runs.where("trained > 0").groupBy(F.col("run").bitwiseAND(F.lit((1 << 8 * SHARED) - 1)).alias("run")).agg(F.sum("trained").alias("trained")).toPandas()
+    above = documents.sparkSession.sparkContext.broadcast(levels(top["run"].to_numpy(np.int64), top["trained"].to_numpy(np.int64), range(SHARED), []))
+
+    def scored(rows: pd.DataFrame) -> pd.DataFrame:
+        trained = rows[rows["trained"] > 0]
+        trie = levels(trained["run"].to_numpy(), trained["trained"].to_numpy(), range(SHARED, ORDER + 1), above.value)
+        wanted = rows[rows["count"] > 0]
+        return pd.DataFrame({"run": wanted["run"], "count": wanted["count"], "score": run_scores(wanted["run"].to_numpy(), trie)})
+
+    def branches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held, size, enough = [], 0, PART
+        for batch in batches:
+            held.append(batch)
+            size += len(batch)
+            if size >= enough:
+                rows = pd.concat(held)
+                # The last branch may go on in the next batch.
+                whole = int(np.searchsorted(rows["branch"], rows["branch"].iloc[-1]))
+                if whole:
+                    yield scored(rows.iloc[:whole])
+                held, size = [rows.iloc[whole:]], size - whole
+                enough = max(PART, 2 * size)
+        if size:
+            yield scored(pd.concat(held))
+
+    branch = F.shiftright("run", 8).bitwiseAND(F.lit((1 << 8 * SHARED) - 1))
+    return runs.withColumn("branch", branch).repartition("branch").sortWithinPartitions("branch").mapInPandas(branches, "run long, count long, score double")

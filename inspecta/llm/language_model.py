@@ -59,14 +59,6 @@ def _sorted_values(table: DataFrame, key: str, value: str) -> tuple[np.ndarray,
     return rows[key].to_numpy(np.int64), rows[value].to_numpy()
 
 
-def _look_up(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Places of `wanted` in the sorted `keys`, and whether they are there."""
-    if not keys.size:
-        return np.zeros(wanted.size, int), np.zeros(wanted.size, bool)
-    at = np.minimum(np.searchsorted(keys, wanted), keys.size - 1)
-    return at, keys[at] == wanted
-
-
 def score(documents: DataFrame, training: DataFrame) -> DataFrame:
     """Scores every row of `documents` by models of `training` (both with `text`).
 
@@ -78,8 +70,7 @@ def score(documents: DataFrame, training: DataFrame) -> DataFrame:
     work_dir(documents.sparkSession)
     counts = word_counts(training).checkpoint()
     tokens, distinct = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    runs = byte_model.run_counts(documents).checkpoint()
-    scored = byte_model.run_scores(runs, *byte_model.train(training)).join(runs, "run").checkpoint()
+    scored = byte_model.score_runs(documents, training).checkpoint()
     context = documents.sparkSession.sparkContext
     words_known = context.broadcast(_sorted_values(most_frequent(counts, FREQUENT), "key", "count"))
     runs_known = context.broadcast(_sorted_values(most_frequent(scored, FREQUENT_RUNS), "run", "score"))
@@ -99,7 +90,7 @@ def score(documents: DataFrame, training: DataFrame) -> DataFrame:
         texts, rare, times, sizes = [], [], [], []
         for text in batch["text"]:
             words, n = np.unique(tx.signed(np.append(tx.word_hashes(text), END)), return_counts=True)
-            at, here = _look_up(keys, words)
+            at, here = byte_model.look_up(keys, words)
             texts.append((int(n.sum()), int(n[here].sum()), float((n[here] * np.log10(found[at[here]] + 1.0)).sum())))
             rare.append(words[~here]), times.append(n[~here]), sizes.append(int((~here).sum()))
         every = np.arange(len(batch))
@@ -108,7 +99,7 @@ def score(documents: DataFrame, training: DataFrame) -> DataFrame:
         scores = np.zeros(len(batch))
         for owner, run in byte_model.byte_runs(batch["text"]):
             place, kinds = pd.factorize(run)
-            at, here = _look_up(keys, kinds)
+            at, here = byte_model.look_up(keys, kinds)
             values = np.where(here, found[at], 0.0) if keys.size else np.zeros(kinds.size)
             scores += np.bincount(owner, values[place], len(batch))
             other = ~here[place]
