@@ -128,8 +128,8 @@ def score_runs(documents: DataFrame, training: DataFrame) -> DataFrame:
     both = run_counts(documents).withColumn("trained", F.lit(0).cast("long")).unionByName(run_counts(training).select("run", F.lit(0).cast("long").alias("count"), F.col("count").alias("trained")))
     runs = both.groupBy("run").agg(F.sum("count").alias("count"), F.sum("trained").alias("trained")).checkpoint()
     # At most 256 ** SHARED strings.
-    top = runs.where("trained > 0").groupBy(F.col("run").bitwiseAND(F.lit((1 << 8 * SHARED) - 1)).alias("run")).agg(F.sum("trained").alias("trained")).toPandas()
-    above = documents.sparkSession.sparkContext.broadcast(levels(top["run"].to_numpy(np.int64), top["trained"].to_numpy(np.int64), range(SHARED), []))
+    top = runs.where("trained > 0").groupBy(F.col("run").bitwiseAND(F.lit((1 << 8 * SHARED) - 1)).alias("run")).agg(F.sum("trained").alias("trained")).toArrow()
+    above = documents.sparkSession.sparkContext.broadcast(levels(top["run"].to_numpy(), top["trained"].to_numpy(), range(SHARED), []))
 
     def scored(rows: pd.DataFrame) -> pd.DataFrame:
         trained = rows[rows["trained"] > 0]

@@ -55,8 +55,10 @@ def word_counts(documents: DataFrame) -> DataFrame:
 
 
 def _sorted_values(table: DataFrame, key: str, value: str) -> tuple[np.ndarray, np.ndarray]:
-    rows = table.select(key, value).toPandas().sort_values(key)
-    return rows[key].to_numpy(np.int64), rows[value].to_numpy()
+    rows = table.select(key, value).toArrow()  # columns, not a Python object for each row
+    keys = rows[key].to_numpy()
+    order = np.argsort(keys)
+    return keys[order], rows[value].to_numpy()[order]
 
 
 def score(documents: DataFrame, training: DataFrame) -> DataFrame:
