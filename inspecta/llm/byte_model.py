@@ -52,16 +52,18 @@ def byte_runs(texts: Iterable[bytes | None]) -> Iterator[tuple[np.ndarray, np.nd
         yield np.concatenate(owners), np.concatenate(runs)
 
 
-def run_counts(documents: DataFrame) -> DataFrame:
-    """How often each run of `ORDER + 1` bytes (`run`) occurs in the texts; runs may have several rows."""
+def run_counts(texts: DataFrame) -> DataFrame:
+    """How often each run of `ORDER + 1` bytes (`run`) occurs in texts marked `scored` (`count`) and `trained` (`trained`)."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for _, runs in byte_runs(batch["text"]):
+            marks = {"count": batch["scored"].to_numpy(float), "trained": batch["trained"].to_numpy(float)}
+            for owner, runs in byte_runs(batch["text"]):
                 place, found = pd.factorize(runs)
-                yield pd.DataFrame({"run": found, "count": np.bincount(place)})
+                yield pd.DataFrame({"run": found} | {name: np.bincount(place, mark[owner]).astype(np.int64) for name, mark in marks.items()})
 
-    return documents.select(F.col("text").cast("binary").alias("text")).mapInPandas(count, "run long, count long")
+    rows = texts.select(F.col("text").cast("binary").alias("text"), "scored", "trained")
+    return rows.mapInPandas(count, "run long, count long, trained long").groupBy("run").agg(F.sum("count").alias("count"), F.sum("trained").alias("trained"))
 
 
 def look_up(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -123,13 +125,12 @@ def run_scores(runs: np.ndarray, trie: list[Level]) -> np.ndarray:
     return score
 
 
-def score_runs(documents: DataFrame, training: DataFrame) -> DataFrame:
-    """Every different `run` of the `documents` with its `count` there and its `score` by a trie of all `training` texts."""
-    both = run_counts(documents).withColumn("trained", F.lit(0).cast("long")).unionByName(run_counts(training).select("run", F.lit(0).cast("long").alias("count"), F.col("count").alias("trained")))
-    runs = both.groupBy("run").agg(F.sum("count").alias("count"), F.sum("trained").alias("trained")).checkpoint()
+def score_runs(texts: DataFrame) -> DataFrame:
+    """Every different `run` of the texts marked `scored`, with its `count` there and its `score` by a trie of all texts marked `trained`."""
+    runs = run_counts(texts).checkpoint()
     # At most 256 ** SHARED strings.
     top = runs.where("trained > 0").groupBy(F.col("run").bitwiseAND(F.lit((1 << 8 * SHARED) - 1)).alias("run")).agg(F.sum("trained").alias("trained")).toArrow()
-    above = documents.sparkSession.sparkContext.broadcast(levels(top["run"].to_numpy(), top["trained"].to_numpy(), range(SHARED), []))
+    above = texts.sparkSession.sparkContext.broadcast(levels(top["run"].to_numpy(), top["trained"].to_numpy(), range(SHARED), []))
 
     def scored(rows: pd.DataFrame) -> pd.DataFrame:
         trained = rows[rows["trained"] > 0]

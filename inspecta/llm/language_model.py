@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inspecta.llm import byte_model
@@ -61,18 +61,27 @@ def _sorted_values(table: DataFrame, key: str, value: str) -> tuple[np.ndarray,
     return keys[order], rows[value].to_numpy()[order]
 
 
-def score(documents: DataFrame, training: DataFrame) -> DataFrame:
+def score(documents: DataFrame, training: DataFrame | Column) -> DataFrame:
     """Scores every row of `documents` by models of `training` (both with `text`).
 
+    If the training texts are rows of `documents`, a condition (never null) that picks them
+    saves reading them twice.
+
     Returns `doc_id`, `n_tokens` (words and the end), `n_known` (those seen in training),
     `train_tokens`, `base_score` (word model with one added to every count) and `score`
     (byte model). Null texts are empty; repeated rows keep a row each. Without training
     rows all bytes are equally likely.
     """
     work_dir(documents.sparkSession)
+    if isinstance(training, Column):
+        marked = documents.select("text", F.lit(True).alias("scored"), training.alias("trained"))
+        training = documents.where(training)
+    else:
+        mark = lambda rows, scored: rows.select("text", F.lit(scored).alias("scored"), F.lit(not scored).alias("trained"))
+        marked = mark(documents, True).unionByName(mark(training, False))
     counts = word_counts(training).checkpoint()
     tokens, distinct = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    scored = byte_model.score_runs(documents, training).checkpoint()
+    scored = byte_model.score_runs(marked).checkpoint()
     context = documents.sparkSession.sparkContext
     words_known = context.broadcast(_sorted_values(most_frequent(counts, FREQUENT), "key", "count"))
     runs_known = context.broadcast(_sorted_values(most_frequent(scored, FREQUENT_RUNS), "run", "score"))
@@ -138,5 +147,5 @@ def corpus_scores(spark: SparkSession, data: str) -> DataFrame:
     """Scores every document by models of six sevenths of the corpus; the rest is held out."""
     documents = spark.read.parquet(f"{data}/documents.parquet").select("doc_id", "text")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
-    found = score(documents, documents.where(~held_out))
+    found = score(documents, ~held_out)
     return found.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

@@ -7,6 +7,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from inspecta.llm import byte_model
 from inspecta.llm import language_model as lm
@@ -79,6 +80,13 @@ def test_byte_scores_against_plain_escapes(spark, monkeypatch, frequent):
     assert np.allclose([r.score for r in got], plain_scores(training, texts))
 
 
+def test_training_rows_picked_by_a_condition(spark):
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(["abra cadabra", "abra", None, "cab", "zebra cab"])], "doc_id long, text string")
+    condition = F.col("doc_id") < 3
+    found, want = (sorted(map(tuple, lm.score(rows, t).collect())) for t in (condition, rows.where(condition)))
+    assert np.allclose(np.array(found, float), np.array(want, float))
+
+
 def test_held_out_texts_are_better_predicted_than_noise(spark):
     rng = random.Random(2)
     make = lambda: " ".join(rng.choice(["river", "stone", "light", "under"]) + rng.choice(["s", "ing", ""]) for _ in range(40))
