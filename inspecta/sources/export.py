@@ -38,8 +38,8 @@ def read_export(spark: SparkSession, path: str, fmt: str | None = None, multilin
     Parquet and CSV are accepted. A CSV without a `row_id` column gets one from
     `monotonically_increasing_id`, which is unique and stable for a given file
     layout. In a CSV, `MISSING_TOKENS` are null and all other text is kept as it is.
-    Quoted fields may hold line breaks, so each file is read by one task;
-    `multiline=False` splits large files that have none.
+    Quoted fields may hold line breaks, so each file is read by one task, and its rows
+    are then spread over many; `multiline=False` splits large files that have none.
     """
     fmt = fmt or ("csv" if path.rstrip("/").lower().endswith(".csv") else "parquet")
     if fmt == "csv":
@@ -59,6 +59,9 @@ def read_export(spark: SparkSession, path: str, fmt: str | None = None, multilin
     df = normalize_columns(df)
     if "row_id" not in df.columns:
         df = df.withColumn("row_id", F.monotonically_increasing_id())
+    if fmt == "csv" and multiline:
+        # By id, not in turn, so that a repeated task deals out the same rows.
+        df = df.repartition("row_id")
     data = [c for c in df.columns if c != "row_id"]
     return df.select(
         F.col("row_id").cast("long").alias("row_id"),

@@ -16,6 +16,18 @@ def test_csv_fields_arrive_unchanged_or_missing(spark, tmp_path):
     assert got == {1: ("007", '  a "b", c\r\nd\\ '), 2: (None, " N/A"), 3: (None, "none"), 4: (None, None)}
 
 
+def test_rows_of_one_csv_file_are_spread_over_tasks(spark, tmp_path):
+    path = tmp_path / "export.csv"
+    path.write_text("CAMIS\n" + "".join(f"{i}\n" for i in range(200)))
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # it would join such small partitions again
+    try:
+        rows = read_export(spark, str(path)).select("camis", "row_id", F.spark_partition_id().alias("task")).collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    assert len({r.task for r in rows}) > 1 and sorted(int(r.camis) for r in rows) == list(range(200)) and len({r.row_id for r in rows}) == 200
+
+
 def test_pages_keep_every_record_and_field(spark, tmp_path):
     one = {"fetch_seq": 1, "fetched_at": "2024-05-01T10:00:00.123456", "camis": "0031", "dba": " Café ", "grade": "", "location": {"type": "Point", "coordinates": [-73.9, 40.7]}}
     (tmp_path / "day=1").mkdir()
