@@ -229,3 +229,17 @@ def test_looked_up_restaurants_are_explained(spark, d):
     assert np.allclose(1 / (1 + np.exp(-2 * margin)), chance)
     first = got[got["rank"] == 1].set_index("row_id").attribution
     assert (got.groupby("row_id").attribution.max() == first).all()
+
+
+def test_trials_of_trees_take_one_job_each_and_score_like_a_distributed_fit(spark, d):
+    sample = training.models.tuning_sample(training._weighted_training_rows(spark, d, "boosted_trees"), 2, rows=600).persist()
+    grid = {"n_estimators": [20], "max_depth": [3], "learning_rate": [0.1], "subsample": [1.0], "colsample": [1.0]}
+    before = set(spark.sparkContext.statusTracker().getJobIdsForGroup(None))
+    trials = [row for rows in training.models.cross_validate("boosted_trees", sample, training.FEATURES, None, grid) for row in rows]
+    assert len(set(spark.sparkContext.statusTracker().getJobIdsForGroup(None)) - before) < 15
+    for _, _, fold, roc_auc, _ in trials:
+        rest = sample.filter(F.col("fold") != fold)
+        model = training.models.refit("boosted_trees", training.models.settings("boosted_trees", grid)[0], rest, training.FEATURES)
+        scored = model.transform(sample.filter(F.col("fold") == fold)).select(
+            F.col("inspection_failed").alias("label"), vector_to_array("probability")[1].alias("probability"))
+        assert roc_auc == pytest.approx(metrics.roc_auc(scored).first()["roc_auc"], abs=0.03)
