@@ -160,6 +160,8 @@ def dedup_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 # Null marker of the CSV export, so empty strings and nulls stay apart.
 CSV_NULL = "\\N"
 CSV_TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+# Fields may hold line breaks, so a CSV file is read by one task; longer tables are written as several files.
+CSV_FILE_ROWS = 200_000
 
 
 def write_csv(df: DataFrame, path: str) -> None:
@@ -170,6 +172,7 @@ def write_csv(df: DataFrame, path: str) -> None:
     texts = {c: F.regexp_replace(F.col(c), r"^(\\+N)$", r"\\$1") for c, kind in df.dtypes if kind == "string"}
     (
         df.withColumns(texts).write.mode("overwrite")
+        .option("maxRecordsPerFile", CSV_FILE_ROWS)
         .option("header", True)
         .option("escape", '"')
         .option("nullValue", CSV_NULL)
