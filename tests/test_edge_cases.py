@@ -1,9 +1,13 @@
 """Values at the edges of the rules, with results worked out by hand."""
 
+import contextlib
+import io
+
 from pyspark.sql import functions as F
 
 from inspecta.functions import columns as C
-from inspecta.operators import lookup, models, reports
+from inspecta.functions import constants as K
+from inspecta.operators import cleaning, lookup, models, reports
 from inspecta.plans import ingest
 
 
@@ -13,6 +17,24 @@ def test_only_decimal_text_is_a_number(spark):
     assert [r.n for r in got] == [12, 12, -3.5, 0.5, 100, *[None] * 10]
 
 
+def test_whole_numbers_in_all_forms(spark):
+    texts = ["12", "12.0", " 12\n", "12\n", "-12", "12.5", "0012", "9" * 15, "1e3", "", "1 2", None]
+    got = spark.createDataFrame([(t,) for t in texts], "t string").select(C.parse_whole_number("t").alias("n")).collect()
+    assert [r.n for r in got] == [12, 12, 12, 12, -12, None, 12, 10**15 - 1, 1000, None, None, None]
+
+
+def test_edges_are_stripped_without_regular_expressions(spark):
+    """Replacing by a regular expression at every position of every text took much of the time of cleaning."""
+    # Invented texts: every kind of white space around a word with a space inside.
+    texts = [f"{space}a{space}b{space}{space}" for space in K.EDGE_SPACE] + ["", "\t\n", "é ", None]
+    rows = spark.createDataFrame([(t,) for t in texts], "dba string").withColumns({"row_id": F.lit(1), "score": F.col("dba")})
+    stripped = rows.select(C.strip_edges("dba").alias("t"), F.regexp_replace("dba", f"^{K.EDGE_SPACE_CLASS}+|{K.EDGE_SPACE_CLASS}+$", "").alias("same")).collect()
+    assert [r.t for r in stripped] == [f"a{space}b" for space in K.EDGE_SPACE] + ["", "", "é", None] == [r.same for r in stripped]
+    with contextlib.redirect_stdout(io.StringIO()) as plan:
+        rows.select(*cleaning.typed_fields(rows)).explain()
+    assert "regexp_replace" not in plan.getvalue()
+
+
 def test_leading_zeros_of_any_length_are_read(spark):
     rows = [("00000000000031234567", True, 31234567), ("+031234567", True, 31234567), ("0", False, 0), ("-0031234567", False, -31234567), ("9" * 40, False, None), ("1 2", False, None), (None, False, None)]
     got = spark.createDataFrame(rows, "t string, valid boolean, n long").select("valid", "n", C.is_valid_camis("t").alias("v"), C.whole_text("t").alias("w"), reports.year_number(F.lit("000000000000002024")).alias("y")).collect()
