@@ -243,3 +243,18 @@ def test_trials_of_trees_take_one_job_each_and_score_like_a_distributed_fit(spar
         scored = model.transform(sample.filter(F.col("fold") == fold)).select(
             F.col("inspection_failed").alias("label"), vector_to_array("probability")[1].alias("probability"))
         assert roc_auc == pytest.approx(metrics.roc_auc(scored).first()["roc_auc"], abs=0.03)
+
+
+def test_trials_of_logistic_regression_take_one_job_each_and_score_like_a_distributed_fit(spark, d):
+    sample = training.models.tuning_sample(training._weighted_training_rows(spark, d, "logistic_regression"), 2, rows=600).persist()
+    grid, scales = {"C": [0.1], "penalty": ["l1", "l2"]}, training.scales(spark, d)
+    before = set(spark.sparkContext.statusTracker().getJobIdsForGroup(None))
+    trials = [row for rows in training.models.cross_validate("logistic_regression", sample, training.FEATURES, scales, grid) for row in rows]
+    assert len(trials) == 4
+    assert len(set(spark.sparkContext.statusTracker().getJobIdsForGroup(None)) - before) < 15
+    by_name = {training.models.setting_text(s): s for s in training.models.settings("logistic_regression", grid)}
+    for _, name, fold, roc_auc, _ in [row for row in trials if row[2] == 1]:
+        model = training.models.refit("logistic_regression", by_name[name], sample.filter(F.col("fold") != fold), training.FEATURES, scales)
+        scored = model.transform(sample.filter(F.col("fold") == fold)).select(
+            F.col("inspection_failed").alias("label"), vector_to_array("probability")[1].alias("probability"))
+        assert roc_auc == pytest.approx(metrics.roc_auc(scored).first()["roc_auc"], abs=0.01)
