@@ -258,3 +258,15 @@ def test_trials_of_logistic_regression_take_one_job_each_and_score_like_a_distri
         scored = model.transform(sample.filter(F.col("fold") == fold)).select(
             F.col("inspection_failed").alias("label"), vector_to_array("probability")[1].alias("probability"))
         assert roc_auc == pytest.approx(metrics.roc_auc(scored).first()["roc_auc"], abs=0.01)
+
+
+def test_few_rows_are_fitted_in_one_task(spark, d):
+    grid = GRIDS["boosted_trees"]
+    rows = training._weighted_training_rows(spark, d, "boosted_trees")
+    seen = []
+    tracker = spark.sparkContext.statusTracker()
+    before = set(tracker.getJobIdsForGroup(None))
+    training.models.refit("boosted_trees", training.models.settings("boosted_trees", grid)[0], rows, training.FEATURES)
+    for job in set(tracker.getJobIdsForGroup(None)) - before:
+        seen += [i.numTasks for i in map(tracker.getStageInfo, tracker.getJobInfo(job).stageIds) if i and "RandomForest" in i.name]
+    assert seen and max(seen) == 1
